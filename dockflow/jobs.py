@@ -140,3 +140,67 @@ def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_data_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return contracts.run_data_contracts(t.trips, t.stations, t.weather_hourly)
+
+
+# --- loads (each in a fresh warehouse under the checkpoint root) -------------------
+
+def _fresh_warehouse(spark: SparkSession, t: TableSet, label: str):
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    root = run_folder(spark, label)
+    wh = Warehouse.create(spark, f"{root}/warehouse", t.trips, t.stations, t.weather_hourly)
+    return wh, root
+
+
+def _load(spark: SparkSession, tables_dir: str, label: str):
+    from dockflow.plans import load
+
+    t = _tables(spark, tables_dir)
+    wh, root = _fresh_warehouse(spark, t, label)
+    result = load.load_trip_ledgers(spark, wh, t.ride_ledger, t.ledger_files, f"{root}/runs")
+    return t, wh, result
+
+
+def load_trip_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the load appends to trips."""
+    _, _, result = _load(spark, tables_dir, "load")
+    return result.inserted_trips()
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.plans import load
+
+    _, _, result = _load(spark, tables_dir, "audit")
+    return load.load_audit(result)
+
+
+def ledger_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.plans import load
+
+    t, _, result = _load(spark, tables_dir, "report")
+    return load.ledger_load_report(result, t.ledger_files)
+
+
+def quarantine_rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows as written to the per-ledger quarantine folders, read back."""
+    from dockflow.plans import load
+    from dockflow.session import run_folder
+
+    t = _tables(spark, tables_dir)
+    out = f"{run_folder(spark, 'quarantine')}/quarantine"
+    load.write_quarantine(load.quarantine_rows(load.gate_ledger_rows(t.ride_ledger, t.ledger_files)), out)
+    return load.read_quarantine(spark, out)
+
+
+def recover_ghost_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Placeholder stations appended to a copy of the station table."""
+    from dockflow.plans import load
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    t = _tables(spark, tables_dir)
+    root = run_folder(spark, "ghosts")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.replace_stations(t.stations)
+    return load.recover_ghost_stations(spark, wh, _conformed(t), f"{root}/staged-ghosts")
