@@ -204,3 +204,101 @@ def recover_ghost_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.replace_stations(t.stations)
     return load.recover_ghost_stations(spark, wh, _conformed(t), f"{root}/staged-ghosts")
+
+
+# --- features and the flow model ----------------------------------------------------
+
+def _features(t: TableSet) -> DataFrame:
+    from dockflow.operators import features
+
+    return features.feature_matrix(flows.hourly_inventory_delta(t.trips), t.weather_hourly, t.holiday_calendar)
+
+
+def rolling_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import features
+
+    return features.rolling_outbound(flows.hourly_inventory_delta(_tables(spark, tables_dir).trips))
+
+
+def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _features(_tables(spark, tables_dir))
+
+
+def expanding_time_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import features
+
+    return features.expanding_time_splits(_features(_tables(spark, tables_dir)))
+
+
+def expanding_station_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import features
+
+    return features.expanding_station_splits(_features(_tables(spark, tables_dir)))
+
+
+def scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import forecast
+
+    baseline = reports.station_baseline(flows.hourly_inventory_delta(_tables(spark, tables_dir).trips))
+    return forecast.scenario_grid(baseline)
+
+
+# Saved final models per (session, tables folder), so scoring reuses training.
+_MODELS: dict[tuple[int, str], str] = {}
+
+
+def _model_key(spark: SparkSession, tables_dir: str) -> tuple[int, str]:
+    return (id(spark.sparkContext), tables_dir.rstrip("/"))
+
+
+def _final_model(spark: SparkSession, tables_dir: str):
+    """The saved final flow model for these tables, fitting and saving it if needed."""
+    from dockflow.operators import forecast
+    from dockflow.session import run_folder
+
+    key = _model_key(spark, tables_dir)
+    if key not in _MODELS:
+        features = _features(_tables(spark, tables_dir)).persist()
+        path = f"{run_folder(spark, 'model')}/flow_model"
+        forecast.save_model(forecast.fit_flow_model(features), path)
+        features.unpersist()
+        _MODELS[key] = path
+    return forecast.load_model(_MODELS[key])
+
+
+def train_flow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three expanding time folds (fold, train_rows, test_rows, mae); the final model is saved."""
+    from dockflow.operators import features as feats
+    from dockflow.operators import forecast
+    from dockflow.session import run_folder
+
+    matrix = _features(_tables(spark, tables_dir)).persist()
+    splits = feats.expanding_time_splits(matrix).persist()
+    folds, model = forecast.cross_validate(spark, matrix, splits)
+    path = f"{run_folder(spark, 'model')}/flow_model"
+    forecast.save_model(model, path)
+    _MODELS[_model_key(spark, tables_dir)] = path
+    folds = folds.persist()
+    folds.count()
+    splits.unpersist()
+    matrix.unpersist()
+    return folds
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import forecast
+
+    return forecast.feature_importance(spark, _final_model(spark, tables_dir))
+
+
+def scenario_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heatwave forecasts scored by the saved model, written as the forecasts table."""
+    from dockflow.operators import forecast
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    model = _final_model(spark, tables_dir)
+    grid = scenario_grid(spark, tables_dir)
+    wh = Warehouse(spark, f"{run_folder(spark, 'forecast')}/warehouse")
+    wh.replace_forecasts(forecast.scenario_forecast(model, grid))
+    return wh.forecasts()
