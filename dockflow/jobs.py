@@ -10,6 +10,7 @@ input folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.functions.joins import within_rows
 from dockflow.operators import conform, contracts, flows, quality, reports, stations, trajectories
@@ -302,3 +303,52 @@ def scenario_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, f"{run_folder(spark, 'forecast')}/warehouse")
     wh.replace_forecasts(forecast.scenario_forecast(model, grid))
     return wh.forecasts()
+
+
+# --- stations and weather -----------------------------------------------------------
+
+def parse_station_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.sources import station_feed
+
+    return station_feed.parse_station_feed(_tables(spark, tables_dir).station_feed)
+
+
+def ingest_station_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest readable snapshot's stations, as written to the CSV baseline."""
+    from dockflow.plans import stations as station_plans
+    from dockflow.session import run_folder
+
+    path = f"{run_folder(spark, 'station-baseline')}/stations_baseline"
+    baseline, _ = station_plans.ingest_station_feed(spark, _tables(spark, tables_dir).station_feed, path)
+    return baseline
+
+
+def seed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station dimension after seeding a copy of the stored one."""
+    from dockflow.plans import stations as station_plans
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    t = _tables(spark, tables_dir)
+    root = run_folder(spark, "seed")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    if not t.stations.isEmpty():
+        wh.replace_stations(t.stations)
+    baseline, _ = station_plans.ingest_station_feed(spark, t.station_feed, f"{root}/stations_baseline")
+    return station_plans.seed_stations(spark, wh, baseline)
+
+
+WEATHER_RELOAD_YEAR = 2025
+
+
+def reload_weather_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weather table after replacing 2025 with the climate pull."""
+    from dockflow.plans import weather
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    t = _tables(spark, tables_dir)
+    root = run_folder(spark, "weather")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    t.weather_hourly.withColumn("year", F.year("datetime_local")).write.partitionBy("year").parquet(wh.path("weather"))
+    return weather.reload_weather_year(spark, wh, t.climate_raw, WEATHER_RELOAD_YEAR, f"{root}/staged-pull")
