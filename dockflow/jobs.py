@@ -352,3 +352,12 @@ def reload_weather_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = Warehouse(spark, f"{root}/warehouse")
     t.weather_hourly.withColumn("year", F.year("datetime_local")).write.partitionBy("year").parquet(wh.path("weather"))
     return weather.reload_weather_year(spark, wh, t.climate_raw, WEATHER_RELOAD_YEAR, f"{root}/staged-pull")
+
+
+def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole chain on a fresh warehouse made from the stored tables."""
+    from dockflow.plans import refresh
+
+    t = _tables(spark, tables_dir)
+    wh, root = _fresh_warehouse(spark, t, "refresh")
+    return refresh.end_to_end_refresh(spark, t, wh, f"{root}/work")

@@ -93,6 +93,11 @@ class Warehouse:
     def append_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("append").parquet(self.path("stations"))
 
+    def ensure_table(self, name: str, schema: T.StructType) -> None:
+        """Create an empty table if there is none, so later reads and appends have a target."""
+        if not self.exists(name):
+            self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+
     def ensure_stations(self) -> None:
         """Create an empty station table if there is none, so appends have a target."""
         if not self.exists("stations"):
@@ -122,6 +127,7 @@ class Warehouse:
         wh.write_trip_partitions(schemas.conform_to(trips, schemas.TRIPS)
                                  .withColumn("loaded_from", F.lit(None).cast("string")))
         wh.replace_stations(stations)
+        wh.ensure_table("load_progress", PROGRESS)
         (schemas.conform_to(weather, schemas.WEATHER).withColumn("year", F.year("datetime_local"))
          .write.mode("overwrite").partitionBy("year").parquet(wh.path("weather")))
         return wh
