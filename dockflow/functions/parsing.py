@@ -14,17 +14,20 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Plain decimal notation, optionally signed: 7028, 7028.0, .5 (no exponent).
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# Digits with an optional all-zero fraction (7028, 7028.0, 7028.) and a bare zero fraction (.0).
+WHOLE_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
+ZERO_FRACTION_TEXT = r"^[+-]?\.0+$"
 # Month-first ledger clock text: M/D/YYYY H:MM.
 MONTH_FIRST_TIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 # ISO ledger clock text: YYYY-MM-DD HH:MM, optionally :SS and a fraction.
 ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?$"
 
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def integer_text(col: Column, dtype: str = "int") -> Column:
@@ -34,11 +37,15 @@ def integer_text(col: Column, dtype: str = "int") -> Column:
 
 
 def whole_number_id(col: Column) -> Column:
-    """Numeric text with a whole value (7028 or 7028.0) to INT, else NULL."""
+    """Numeric text with a whole value (7028 or 7028.0) to INT, else NULL.
+
+    A whole value is digits with an optional all-zero fraction; the fraction
+    is cut off and the rest cast, so no decimal arithmetic runs per row.
+    """
     text = strip_ws(col)
-    value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("decimal(38,18)"))
-    whole = (value == F.floor(value)) & value.between(INT_MIN, INT_MAX)
-    return F.when(whole, value.cast("int"))
+    integral = F.when(text.rlike(WHOLE_DECIMAL_TEXT), F.regexp_replace(text, r"\.0*$", ""))
+    zero = F.when(text.rlike(ZERO_FRACTION_TEXT), F.lit("0"))
+    return F.coalesce(integral, zero).try_cast("int")
 
 
 def decimal_text(col: Column, dtype: str) -> Column:
@@ -56,14 +63,8 @@ def ledger_time(col: Column) -> Column:
     dates and any other text give NULL.
     """
     text = strip_ws(col)
-    iso_from_month_first = F.format_string(
-        "%s-%s-%s %s:%s:00",
-        F.regexp_extract(text, MONTH_FIRST_TIME, 3),
-        F.lpad(F.regexp_extract(text, MONTH_FIRST_TIME, 1), 2, "0"),
-        F.lpad(F.regexp_extract(text, MONTH_FIRST_TIME, 2), 2, "0"),
-        F.lpad(F.regexp_extract(text, MONTH_FIRST_TIME, 4), 2, "0"),
-        F.regexp_extract(text, MONTH_FIRST_TIME, 5),
-    )
+    # Unpadded month, day and hour are fine for the cast once the text is in ISO order.
+    iso_from_month_first = F.regexp_replace(text, MONTH_FIRST_TIME, "$3-$1-$2 $4:$5:00")
     iso = F.when(text.rlike(MONTH_FIRST_TIME), iso_from_month_first).when(text.rlike(ISO_TIME), text)
     return iso.try_cast("timestamp_ntz")
 

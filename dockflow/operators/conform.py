@@ -62,10 +62,13 @@ def conform_ledger_headers(ledger_files: DataFrame) -> DataFrame:
 def distinct_ledger_rows(ride_ledger: DataFrame) -> DataFrame:
     """One row per (ledger, line_no); repeated copies of a line count once.
 
-    Runs as a hash aggregate with map-side combining, so a file landed twice
-    collapses before the shuffle.
+    Rows sharing (ledger, line_no) are exact copies, so a plain ``distinct``
+    gives one row per line.  It runs as a hash aggregate keyed on the row with
+    map-side combining, so a file landed twice collapses before the shuffle
+    (``dropDuplicates`` on the key would keep string columns through a
+    sort-based aggregate).
     """
-    return ride_ledger.dropDuplicates(["ledger", "line_no"])
+    return ride_ledger.distinct()
 
 
 def parse_ledger_rows(rows: DataFrame) -> DataFrame:
