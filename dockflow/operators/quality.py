@@ -60,11 +60,14 @@ def duration_gate(conformed: DataFrame, fences: DataFrame, floor: int = FLOOR_SE
     input.  The fences hold one row per ledger file and are broadcast when the
     caller has checked the number of files.
     """
-    side = fences.select("ledger", "upper_fence")
+    side = fences.select(F.col("ledger").alias("_fence_ledger"), "upper_fence")
     side = F.broadcast(side) if broadcast_fences else side
     duration = F.col("trip_duration_seconds")
     in_bounds = (duration >= F.lit(floor)) & (duration.cast("double") <= F.col("upper_fence"))
-    return conformed.join(side, "ledger", "left").withColumn("is_clean", F.coalesce(in_bounds, F.lit(False)))
+    # A null-safe key adds no not-NULL filter under the fence branch, so both
+    # branches keep one shared shuffle of the ledger lines.
+    joined = conformed.join(side, conformed["ledger"].eqNullSafe(F.col("_fence_ledger")), "left")
+    return joined.drop("_fence_ledger").withColumn("is_clean", F.coalesce(in_bounds, F.lit(False)))
 
 
 def duration_gate_view(gated: DataFrame) -> DataFrame:
