@@ -361,3 +361,17 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     wh, root = _fresh_warehouse(spark, t, "refresh")
     return refresh.end_to_end_refresh(spark, t, wh, f"{root}/work")
+
+
+# --- further questions --------------------------------------------------------------
+
+def truck_moves_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import insights
+
+    return insights.truck_moves_by_station(_tables(spark, tables_dir).trips)
+
+
+def demand_variance_by_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from dockflow.operators import insights
+
+    return insights.demand_variance_by_calendar(flows.hourly_inventory_delta(_tables(spark, tables_dir).trips))

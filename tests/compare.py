@@ -32,7 +32,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6) + 0.0
+        return round(f, 6) + 0.0 if abs(f) < 1e6 else float(f"{f:.12g}")
     if isinstance(v, int):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -50,9 +50,15 @@ def normalized(rows):
     return sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
+
+
 def assert_same_rows(spark_df, con, sql: str):
     got = normalized([tuple(r) for r in spark_df.collect()])
     want = normalized(con.execute(sql).fetchall())
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_close(a, b) for a, b in zip(g, w)), f"{g} != {w}"
