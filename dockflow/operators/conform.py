@@ -62,13 +62,15 @@ def conform_ledger_headers(ledger_files: DataFrame) -> DataFrame:
 def distinct_ledger_rows(ride_ledger: DataFrame) -> DataFrame:
     """One row per (ledger, line_no); repeated copies of a line count once.
 
-    Rows sharing (ledger, line_no) are exact copies, so a plain ``distinct``
-    gives one row per line.  It runs as a hash aggregate keyed on the row with
-    map-side combining, so a file landed twice collapses before the shuffle
-    (``dropDuplicates`` on the key would keep string columns through a
-    sort-based aggregate).
+    Rows sharing (ledger, line_no) are exact copies, so ``distinct`` gives one
+    row per line as a hash aggregate (``dropDuplicates`` on the key would
+    carry the string columns through a sort-based aggregate).  Lines are
+    first hash-partitioned on (ledger, line_no), which already satisfies the
+    aggregate's distribution: one exchange, and the de-duplication runs
+    spread over the shuffle's tasks rather than in a map-side hash table that
+    almost never finds a duplicate.
     """
-    return ride_ledger.distinct()
+    return ride_ledger.repartition("ledger", "line_no").distinct()
 
 
 def parse_ledger_rows(rows: DataFrame) -> DataFrame:
