@@ -51,8 +51,9 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists (an empty table counts)."""
         try:
-            self.spark.read.parquet(self.path(name))
+            self.spark.read.schema("_probe int").parquet(self.path(name))
             return True
         except AnalysisException:
             return False
@@ -79,24 +80,30 @@ class Warehouse:
 
     # --- writes -----------------------------------------------------------------
 
-    def write_trip_partitions(self, rows: DataFrame) -> None:
+    def write_trip_partitions(self, rows: DataFrame, spread: bool = True) -> None:
         """Replace the ``loaded_from`` partitions present in ``rows``; others stay.
 
-        Range partitioning on (loaded_from, trip_id) splits a large ledger over
-        many tasks and keeps small ledgers together, bounding the file count.
+        With ``spread``, range partitioning on (loaded_from, trip_id) splits a
+        large ledger over many tasks and keeps small ledgers together, bounding
+        the file count; rows bound for one partition need no such step.
         """
-        (rows.select(*schemas.TRIP_COLUMNS, "loaded_from")
-         .repartitionByRange("loaded_from", "trip_id").write
+        rows = rows.select(*schemas.TRIP_COLUMNS, "loaded_from")
+        if spread:
+            rows = rows.repartitionByRange("loaded_from", "trip_id")
+        (rows.write
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("loaded_from").parquet(self.path("trips")))
 
     def append_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("append").parquet(self.path("stations"))
 
-    def ensure_table(self, name: str, schema: T.StructType) -> None:
+    def ensure_table(self, name: str, schema: T.StructType, partition_by: str | None = None) -> None:
         """Create an empty table if there is none, so later reads and appends have a target."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.parquet(self.path(name))
+            writer = self.spark.createDataFrame([], schema).write
+            if partition_by:
+                writer = writer.partitionBy(partition_by)
+            writer.parquet(self.path(name))
 
     def ensure_stations(self) -> None:
         """Create an empty station table if there is none, so appends have a target."""
@@ -119,13 +126,22 @@ class Warehouse:
 
     # --- creation -----------------------------------------------------------------
 
+    def create_star_schema(self) -> "Warehouse":
+        """Create the four typed tables (and the load log) where absent; existing ones are kept."""
+        self.ensure_table("trips", TRIPS_STORED, partition_by="loaded_from")
+        self.ensure_stations()
+        self.ensure_table("weather", WEATHER_STORED, partition_by="year")
+        self.ensure_table("forecasts", schemas.FORECASTS)
+        self.ensure_table("load_progress", PROGRESS)
+        return self
+
     @classmethod
     def create(cls, spark: SparkSession, root: str, trips: DataFrame, stations: DataFrame,
                weather: DataFrame) -> "Warehouse":
         """Lay out a new warehouse from snapshots of the stored tables."""
         wh = cls(spark, root)
         wh.write_trip_partitions(schemas.conform_to(trips, schemas.TRIPS)
-                                 .withColumn("loaded_from", F.lit(None).cast("string")))
+                                 .withColumn("loaded_from", F.lit(None).cast("string")), spread=False)
         wh.replace_stations(stations)
         wh.ensure_table("load_progress", PROGRESS)
         (schemas.conform_to(weather, schemas.WEATHER).withColumn("year", F.year("datetime_local"))

@@ -19,3 +19,12 @@ def test_views_answer_sql(spark, sf001):
     trips = spark.sql("SELECT sum(inbound_volume) AS i, sum(outbound_volume) AS o FROM view_hourly_inventory_delta")
     row = trips.first()
     assert row.i == row.o == spark.sql("SELECT count(*) AS n FROM fact_trips").first().n
+
+
+def test_star_schema_starts_empty_and_typed(spark):
+    wh = Warehouse(spark, f"{run_folder(spark, 'test-schema')}/wh").create_star_schema()
+    assert wh.trips().count() == wh.stations().count() == wh.weather().count() == wh.forecasts().count() == 0
+    assert [f.dataType.simpleString() for f in wh.forecasts().schema.fields] == [
+        "timestamp_ntz", "int", "decimal(8,2)"]
+    wh.create_star_schema()
+    assert wh.trips().count() == 0
