@@ -81,7 +81,8 @@ WITH m AS (SELECT * FROM ({_detail_sql()}) d
              AND start_station_id <> previous_end_station_id),
 e AS (SELECT start_station_id AS station_id, 1 AS i, 0 AS o FROM m
       UNION ALL SELECT previous_end_station_id, 0, 1 FROM m)
-SELECT station_id, sum(i) AS trucked_in, sum(o) AS trucked_out, sum(i) - sum(o) AS net_trucked
+SELECT station_id, CAST(sum(i) AS BIGINT) AS trucked_in, CAST(sum(o) AS BIGINT) AS trucked_out,
+       CAST(sum(i) - sum(o) AS BIGINT) AS net_trucked
 FROM e GROUP BY station_id
 """
 
