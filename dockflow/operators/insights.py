@@ -90,11 +90,15 @@ DEMAND_VARIANCE_BY_CALENDAR_SQL = f"""
 WITH r AS (SELECT CAST(hour(demand_hour) AS INTEGER) AS h, CAST(isodow(demand_hour) - 1 AS INTEGER) AS d,
                   CAST(outbound_volume AS DOUBLE) AS x
            FROM ({_delta_sql()}) v WHERE station_id IS NOT NULL AND demand_hour IS NOT NULL),
-m AS (SELECT avg(x) AS mu, count(*) AS n, sum((x - (SELECT avg(x) FROM r)) ^ 2) AS sst FROM r),
-g1 AS (SELECT count(*) AS k, sum(c * (a - (SELECT mu FROM m)) ^ 2) AS ssb FROM (SELECT count(*) c, avg(x) a FROM r GROUP BY h)),
-g2 AS (SELECT count(*) AS k, sum(c * (a - (SELECT mu FROM m)) ^ 2) AS ssb FROM (SELECT count(*) c, avg(x) a FROM r GROUP BY d)),
-g3 AS (SELECT count(*) AS k, sum(c * (a - (SELECT mu FROM m)) ^ 2) AS ssb FROM (SELECT count(*) c, avg(x) a FROM r GROUP BY h, d))
-SELECT 'hour_of_day' AS grouping, n AS rows, k AS groups, sst AS ss_total, ssb AS ss_between, ssb / sst AS explained_share FROM m, g1
-UNION ALL SELECT 'day_of_week', n, k, sst, ssb, ssb / sst FROM m, g2
-UNION ALL SELECT 'hour_of_day x day_of_week', n, k, sst, ssb, ssb / sst FROM m, g3
+t AS (SELECT count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM r),
+g AS (SELECT 'hour_of_day' AS grouping, count(*) AS k, sum(gs * gs / gn) AS b
+      FROM (SELECT count(*) AS gn, sum(x) AS gs FROM r GROUP BY h)
+      UNION ALL
+      SELECT 'day_of_week', count(*), sum(gs * gs / gn) FROM (SELECT count(*) AS gn, sum(x) AS gs FROM r GROUP BY d)
+      UNION ALL
+      SELECT 'hour_of_day x day_of_week', count(*), sum(gs * gs / gn)
+      FROM (SELECT count(*) AS gn, sum(x) AS gs FROM r GROUP BY h, d))
+SELECT grouping, n AS rows, k AS groups, q - s * s / n AS ss_total, b - s * s / n AS ss_between,
+       CASE WHEN q - s * s / n > 0 THEN (b - s * s / n) / (q - s * s / n) END AS explained_share
+FROM t, g
 """
