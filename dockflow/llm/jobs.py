@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import byte_bpe, language_id, language_model, packing, quality_rules, token_counts, word_bpe
+from dockflow.llm import (byte_bpe, html_text, language_id, language_model, near_duplicates, packing, pseudonyms,
+                           quality_rules, token_counts, vector_links, word_bpe)
 from dockflow.sources.tables import read_table
 
 
@@ -18,6 +19,11 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret behind the pseudonyms, from PSEUDONYM_KEY; corpora share pseudonyms if they share it."""
+    return os.environ.get("PSEUDONYM_KEY", "unset")
+
+
 def fold(key: Column, folds: int) -> Column:
     """A stable fold number from the checksum of the key's decimal text."""
     return F.crc32(key.cast("string").cast("binary")) % folds
@@ -78,3 +84,27 @@ def byte_level_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(_decimal_text("ids").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+
+def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents with pseudonyms for card, phone and security numbers, dates, addresses and secrets."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonyms.hide_personal_data(docs, pseudonym_key())
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page, without menus, adverts and other boilerplate."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", html_text.extract(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are copies or near copies of each other?  The first of each class would be kept."""
+    classes = near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings are near duplicates of each other (cosine 0.95 or more), and which one would be kept?"""
+    found = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.95)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
