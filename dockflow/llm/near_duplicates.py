@@ -11,12 +11,12 @@ two texts share a register with a probability equal to their similarity.
 
 Equal texts are folded first.  Texts that share a band of registers are then
 compared with the band's first text, which settles nearly all of them.  Only
-texts of one band that are still in different groups are compared pair by pair.
+texts of one band that are still in different groups are compared with all of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 30, 5  # two texts of similarity 0.8 share no band once in 150,000 times
 REGISTERS = BANDS * ROWS
 TEXTS_AT_ONCE = 500
+BLOCK = 250
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,6 +129,53 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
     return pairs.select("a", "b", "text_a", "text_b").mapInPandas(check, f"a {kind}, b {kind}")
 
 
+def similar_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
+    """Links from the asking texts of a block to texts of other groups, one to each such group at most.
+
+    All shingles of the block lie in one sorted array, in which an asking text
+    finds its common shingles with every other text at once.
+    """
+    members, asking = block[~block["asks"]], block[block["asks"]]
+    bags = [shingles(t) for t in members["text"]]
+    hashes, counts = (np.concatenate(x) for x in zip(*bags, strict=True)) if bags else (np.empty(0, np.uint64),) * 2
+    owners = np.repeat(np.arange(len(bags)), [len(h) for h, _ in bags])
+    totals = np.array([c.sum() for _, c in bags])
+    order = np.argsort(hashes, kind="stable")
+    hashes, counts, owners = hashes[order], counts[order], owners[order]
+    ids, groups, found = members["id"].to_numpy(), members["group"].to_numpy(), []
+    for name, group, text in zip(asking["id"], asking["group"], asking["text"], strict=True):
+        own, many = shingles(text)
+        first, last = np.searchsorted(hashes, own), np.searchsorted(hashes, own, "right")
+        width = last - first
+        at = np.repeat(first - np.cumsum(width) + width, width) + np.arange(width.sum())
+        common = np.bincount(owners[at], np.minimum(counts[at], np.repeat(many, width)), len(bags))
+        similar = np.flatnonzero((common >= SIMILARITY * (totals + many.sum() - common)) & (groups != group))
+        found += [(name, ids[i]) for i in similar[np.unique(groups[similar], return_index=True)[1]]]
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def _links_between_groups(placed: DataFrame, texts: DataFrame, kind: str, saved: Callable) -> DataFrame:
+    """Links within a band between texts that its first text did not bring together.
+
+    Those apart from the first text's group are compared with the whole band.
+    Both sides are cut into blocks, so a band with most of the texts is spread
+    over many tasks; a band of two texts has been compared already.
+    """
+    apart = F.col("group") != F.col("first_group")
+    blocks = saved(placed.groupBy("band").agg(F.count("*").alias("n"), F.count_if(apart).alias("asking"))
+                   .where("n > 2 and asking > 0")
+                   .select("band", *(F.ceil(F.col(c) / BLOCK).cast("int").alias(c) for c in ("n", "asking"))), "blocks")
+    waiting = placed.join(blocks, "band")
+
+    def dealt(rows: DataFrame, asks: bool, own: str, other: str) -> DataFrame:
+        return rows.select("band", "id", "group", F.lit(asks).alias("asks"), F.pmod(F.xxhash64("id"), own).alias(f"{own}_block"),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - F.lit(1).cast("long"))).alias(f"{other}_block"))
+
+    asked = dealt(waiting, False, "n", "asking").unionByName(dealt(waiting.where(apart), True, "asking", "n"))
+    return (asked.join(texts, "id").groupBy("band", "n_block", "asking_block")
+            .applyInPandas(similar_in_blocks, f"a {kind}, b {kind}"))
+
+
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``class_id``, the smallest key among the texts linked with it directly or through others.
 
@@ -159,13 +207,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return frame.join(known, of, "left").withColumn(name, F.coalesce(name, of))
 
     placed = saved(grouped(grouped(members, "id", "group"), "first", "first_group"), "placed")
-    apart = placed.where("group != first_group").select("band", F.col("id").alias("x"), F.col("group").alias("x_group"))
-    open_bands = saved(apart.select("band").distinct(), "open")
-    others = placed.join(open_bands, "band", "left_semi").select("band", F.col("id").alias("y"), F.col("group").alias("y_group"))
-    rest = (apart.join(others, "band").where("x_group != y_group")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = saved(_verified(saved(rest, "rest"), wanted, kind), "more")
+    more = saved(_links_between_groups(placed, wanted, kind, saved), "more")
     if not more.isEmpty():
         groups = saved(connected_components(links.unionByName(more)), "all-groups")
 
