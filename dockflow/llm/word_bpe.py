@@ -6,6 +6,7 @@ import functools
 import json
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,17 +42,18 @@ def _encoder(tokenizer_file: str) -> Memo:
 
     def of_word(word: str) -> bytes:
         found = model.tokenize("".join(map(shown.__getitem__, word.encode())))
-        return np.array([t.id for t in found], ID).tobytes()
+        return array("I", [t.id for t in found]).tobytes()
 
-    known = Memo(of_word)
+    known = Memo(of_word, limit=1 << 19)
 
     def encode(run: bytes) -> bytes:
         text = run.decode("utf-8", "replace")
-        if PLAIN.fullmatch(text) and unicodedata.is_normalized("NFC", text):
-            return b"".join(map(known.__getitem__, words.findall(text.lower())))
+        if run.isascii() or PLAIN.fullmatch(text) and unicodedata.is_normalized("NFC", text):
+            text = text.lower()
+            return known[text] if text.isalpha() else b"".join(map(known.__getitem__, words.findall(text)))
         return np.array(tokenizer.encode(text, add_special_tokens=False).ids, ID).tobytes()
 
-    return Memo(encode)
+    return Memo(encode, limit=1 << 20)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int,
