@@ -24,8 +24,8 @@ def _tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(spark, tables_dir)
 
 
-def _conformed(t: TableSet) -> DataFrame:
-    return conform.conform_trip_rows(t.ride_ledger)
+def _conformed(t: TableSet, *columns: str) -> DataFrame:
+    return conform.conform_trip_rows(t.ride_ledger, list(columns))
 
 
 def _gated(t: TableSet) -> DataFrame:
@@ -46,11 +46,13 @@ def conform_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_duration_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.trip_duration_fences(_conformed(_tables(spark, tables_dir)))
+    return quality.trip_duration_fences(
+        _conformed(_tables(spark, tables_dir), "ledger", "trip_duration_seconds"))
 
 
 def approx_duration_fences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.approx_duration_fences(_conformed(_tables(spark, tables_dir)))
+    return quality.approx_duration_fences(
+        _conformed(_tables(spark, tables_dir), "ledger", "trip_duration_seconds"))
 
 
 def duration_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -58,15 +60,18 @@ def duration_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duration_profile(_conformed(_tables(spark, tables_dir)))
+    return quality.duration_profile(
+        _conformed(_tables(spark, tables_dir), "ledger", "trip_duration_seconds"))
 
 
 def approx_duration_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.approx_duration_profile(_conformed(_tables(spark, tables_dir)))
+    return quality.approx_duration_profile(
+        _conformed(_tables(spark, tables_dir), "ledger", "trip_duration_seconds"))
 
 
 def referenced_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stations.referenced_stations(_conformed(_tables(spark, tables_dir)))
+    return stations.referenced_stations(
+        _conformed(_tables(spark, tables_dir), "start_station_id", "end_station_id"))
 
 
 # --- flows and reports ------------------------------------------------------------
@@ -204,7 +209,8 @@ def recover_ghost_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_folder(spark, "ghosts")
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.replace_stations(t.stations)
-    return load.recover_ghost_stations(spark, wh, _conformed(t), f"{root}/staged-ghosts")
+    return load.recover_ghost_stations(
+        spark, wh, _conformed(t, "start_station_id", "end_station_id"), f"{root}/staged-ghosts")
 
 
 # --- features and the flow model ----------------------------------------------------

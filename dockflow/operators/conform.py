@@ -94,10 +94,18 @@ def parse_ledger_rows(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("has_keys", keys)
 
 
-def conform_trip_rows(ride_ledger: DataFrame) -> DataFrame:
-    """Typed trip rows of every distinct ledger line that has usable keys."""
-    parsed = parse_ledger_rows(distinct_ledger_rows(ride_ledger))
-    return parsed.filter("has_keys").select(*CONFORMED_COLUMNS)
+def conform_trip_rows(ride_ledger: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Typed trip rows of every distinct ledger line that has usable keys.
+
+    With ``columns``, only these are returned, and other ledger fields are
+    neither read nor shuffled.
+    """
+    columns = columns or CONFORMED_COLUMNS
+    wanted = {"ledger", "line_no", "trip_id", "start_station_id", "end_station_id",
+              *("trip_duration" if c == "trip_duration_seconds" else c for c in columns)}
+    lines = distinct_ledger_rows(ride_ledger.select(*[c for c in ride_ledger.columns if c in wanted]))
+    unread = {c: F.lit(None).cast("string") for c in ride_ledger.columns if c not in wanted}
+    return parse_ledger_rows(lines.withColumns(unread)).filter("has_keys").select(*columns)
 
 
 # Reference SQL (DuckDB dialect) over a view ``ride_ledger``: the conformed rows,

@@ -69,12 +69,7 @@ def _detail_sql():
     return ASSET_TRAJECTORY_DETAIL_SQL
 
 
-def _delta_sql():
-    from dockflow.operators.flows import HOURLY_INVENTORY_DELTA_SQL
-    return HOURLY_INVENTORY_DELTA_SQL
-
-
-# Reference SQL (DuckDB dialect) over a view ``trips``, for tests.
+# Reference SQL (DuckDB dialect) over views ``trips`` and ``hourly_delta`` (the delta's rows), for tests.
 TRUCK_MOVES_BY_STATION_SQL = f"""
 WITH m AS (SELECT * FROM ({_detail_sql()}) d
            WHERE previous_end_station_id IS NOT NULL AND start_station_id IS NOT NULL
@@ -89,7 +84,7 @@ FROM e GROUP BY station_id
 DEMAND_VARIANCE_BY_CALENDAR_SQL = f"""
 WITH r AS (SELECT CAST(hour(demand_hour) AS INTEGER) AS h, CAST(isodow(demand_hour) - 1 AS INTEGER) AS d,
                   CAST(outbound_volume AS DOUBLE) AS x
-           FROM ({_delta_sql()}) v WHERE station_id IS NOT NULL AND demand_hour IS NOT NULL),
+           FROM hourly_delta v WHERE station_id IS NOT NULL AND demand_hour IS NOT NULL),
 t AS (SELECT count(*) AS n, sum(x) AS s, sum(x * x) AS q FROM r),
 g AS (SELECT 'hour_of_day' AS grouping, count(*) AS k, sum(gs * gs / gn) AS b
       FROM (SELECT count(*) AS gn, sum(x) AS gs FROM r GROUP BY h)

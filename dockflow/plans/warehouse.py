@@ -94,6 +94,11 @@ class Warehouse:
          .mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("loaded_from").parquet(self.path("trips")))
 
+    def append_trips(self, rows: DataFrame) -> None:
+        """Add new trips to their ledgers' partitions; stored files stay as they are."""
+        (rows.select(*schemas.TRIP_COLUMNS, "loaded_from").repartitionByRange("loaded_from", "trip_id")
+         .write.mode("append").partitionBy("loaded_from").parquet(self.path("trips")))
+
     def append_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("append").parquet(self.path("stations"))
 

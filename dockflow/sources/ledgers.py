@@ -34,7 +34,6 @@ from dockflow.operators.conform import CANONICAL_COLUMNS, normalize_header_name
 ENCODINGS = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1",
              "utf-8": "UTF-8", "utf-8-sig": "UTF-8", "utf8": "UTF-8"}
 DEFAULT_ENCODING = "ISO-8859-1"
-MAX_FIELDS = 64
 # Per-file header positions are broadcast when at most this many files are read.
 MAX_BROADCAST_FILES = 1_000_000
 # Warehouse column names and the ledger-row column each one fills.
@@ -45,20 +44,29 @@ LEDGER_FIELDS = {
 }
 
 
-def _records(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame:
+def _widest_header(spark: SparkSession, root: str) -> int:
+    """The most fields that the first line of any ``*.csv`` under ``root`` has."""
+    first = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(root)
+             .where(F.col("_metadata.file_block_start") == 0)
+             .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("seq"))
+             .groupBy("file_path").agg(F.min_by("value", "seq").alias("header")))
+    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
+def _records(spark: SparkSession, paths: list[str], encoding: str, width: int = 1) -> DataFrame:
     """Every CSV record of the files as positional text fields, with file and split identity.
 
-    The CSV source tokenizes natively into ``MAX_FIELDS`` positional columns;
+    The CSV source tokenizes natively into ``width`` positional columns;
     a record with fewer fields gets NULLs.  Headers are kept as records, so
     each file is mapped by its own header afterwards.
     """
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+    schema = ", ".join(f"c{i} string" for i in range(width))
     reader = (spark.read.schema(schema)
               .option("encoding", encoding).option("header", False).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     return reader.csv(paths).select(
-        F.array(*[F.col(f"c{i}") for i in range(MAX_FIELDS)]).alias("fields"),
+        F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("file_time"),
@@ -129,7 +137,8 @@ def read_headed_csv(spark: SparkSession, root: str, aliases: dict[str, str], nor
         rel = _relative_text(unquote(f), root)
         charset = encodings.get(rel, DEFAULT_ENCODING) if encodings is not None else DEFAULT_ENCODING
         by_encoding.setdefault(charset, []).append(_literal_path(unquote(f)))
-    lines = reduce(DataFrame.unionByName, [_records(spark, paths, enc) for enc, paths in sorted(by_encoding.items())])
+    width = _widest_header(spark, root)
+    lines = reduce(DataFrame.unionByName, [_records(spark, paths, enc, width) for enc, paths in sorted(by_encoding.items())])
     outputs = list(dict.fromkeys(aliases.values()))
     numbered = number_lines(lines)
     positions = header_positions(numbered.where(F.col("line_no") == 1), aliases, outputs, normalize)

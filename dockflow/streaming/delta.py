@@ -35,7 +35,7 @@ def partial_counts(trips: DataFrame) -> DataFrame:
 def stream_hourly_delta(spark: SparkSession, trips_path: str, log_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Start the delta stream over ``trips_path``; partial counts go to ``log_path``."""
-    source = spark.readStream.schema(TRIPS_STORED).parquet(trips_path)
+    source = spark.readStream.schema(TRIPS_STORED).option("maxFileAge", "36500d").parquet(trips_path)
 
     def log_batch(batch: DataFrame, batch_id: int) -> None:
         (partial_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))

@@ -1,12 +1,12 @@
 """Loading trip ledgers continuously as their files land.
 
-Landed ledger rows (the ``ride_ledger`` shape, one file per ledger, landing in
-time order) are read as a file stream, one file per micro-batch, so each
-ledger arrives whole and gets its own fence.  Each micro-batch runs the batch
-load on its rows: conform, gate, quarantine, ghost stations and the
-insert-only merge against everything stored or inserted earlier.  The load
-records finished ledgers and rewrites a ledger's outputs whole, so a replayed
-micro-batch or a restarted stream repeats and loses nothing.
+Landed ledger rows (the ``ride_ledger`` shape, in files of any date) are read
+as a file stream.  Each micro-batch runs the batch load on its ledgers:
+conform, gate, quarantine, ghost stations and the insert-only merge against
+everything stored earlier.  When more rows arrive for a ledger that has been
+loaded, the whole ledger is read from the landing folder and gated again, and
+what is new is added.  A replayed micro-batch or a restarted stream repeats and
+loses nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.plans import load
-from dockflow.plans.warehouse import Warehouse
+from dockflow.plans.warehouse import PROGRESS, Warehouse
+
+ANY_AGE = "36500d"  # files count as new whatever their date
 
 RIDE_LEDGER_SCHEMA = (
     "ledger STRING, line_no INT, trip_id STRING, trip_duration STRING, start_station_id STRING, "
@@ -25,14 +27,21 @@ RIDE_LEDGER_SCHEMA = (
 
 
 def stream_trip_ledgers(spark: SparkSession, wh: Warehouse, landing_dir: str, ledger_files: DataFrame,
-                        checkpoint: str, run_root: str, available_now: bool = True) -> StreamingQuery:
+                        checkpoint: str, run_root: str, available_now: bool = True,
+                        files_per_batch: int = 1) -> StreamingQuery:
     """Start the ledger stream; with ``available_now`` it stops once every landed file is loaded."""
     source = (spark.readStream.schema(RIDE_LEDGER_SCHEMA)
-              .option("maxFilesPerTrigger", 1).parquet(landing_dir))
+              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing_dir))
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load.load_trip_ledgers(spark, wh, batch, ledger_files, f"{run_root}/batch-{batch_id}",
-                               listed_without_rows=False)
+        wh.ensure_table("load_progress", PROGRESS)
+        loaded = batch.select("ledger").distinct().join(wh.load_progress().select("ledger"), "ledger", "left_semi")
+        rows = batch
+        if not loaded.isEmpty():
+            landed = spark.read.schema(RIDE_LEDGER_SCHEMA).parquet(landing_dir)
+            rows = batch.join(loaded, "ledger", "left_anti").unionByName(landed.join(loaded, "ledger", "left_semi"))
+        load.load_trip_ledgers(spark, wh, rows, ledger_files, f"{run_root}/batch-{batch_id}",
+                               listed_without_rows=False, again=True)
 
     writer = source.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

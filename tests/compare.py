@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 import decimal
 import math
 import os
 
 import duckdb
+import pyarrow as pa
 
 TABLES = ["ride_ledger", "ledger_files", "trips", "stations", "station_feed", "weather_hourly",
           "climate_raw", "holiday_calendar"]
 
+DELTA_TYPES = [("station_id", pa.int32()), ("demand_hour", pa.timestamp("us")), ("inbound_volume", pa.int64()),
+               ("outbound_volume", pa.int64()), ("net_inventory_change", pa.int64())]
+DELTA_COLUMNS = [name for name, _ in DELTA_TYPES]
+
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
@@ -23,6 +29,22 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def with_hourly_delta(con: duckdb.DuckDBPyConnection) -> duckdb.DuckDBPyConnection:
+    """Adds a table ``hourly_delta``, counted trip by trip from the view ``trips``."""
+    counts = collections.defaultdict(lambda: [0, 0])
+    for start, started, end, ended in con.execute(
+            "SELECT start_station_id, start_time, end_station_id, end_time FROM trips").fetchall():
+        for side, station, time in ((1, start, started), (0, end, ended)):
+            hour = time and time.replace(minute=0, second=0, microsecond=0)
+            unmatched = side if station is None or hour is None else None
+            counts[station, hour, unmatched][side] += 1
+    rows = [(station, hour, n[0], n[1], n[0] - n[1]) for (station, hour, _), n in counts.items()]
+    table = pa.table(dict(zip(DELTA_COLUMNS, zip(*rows))), pa.schema(DELTA_TYPES))
+    con.register("counted", table)
+    con.execute("CREATE TABLE hourly_delta AS SELECT * FROM counted")
+    return con
+
+
 def _norm(v):
     if v is None:
         return None

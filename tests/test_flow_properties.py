@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.operators import flows
-from tests.compare import normalized
+from tests.compare import normalized, with_hourly_delta
 
 SCHEMA = ("trip_id bigint, start_station_id int, start_time timestamp_ntz, end_station_id int, "
           "end_time timestamp_ntz")
@@ -38,7 +38,7 @@ def test_delta_matches_outer_join_and_conserves_trips(spark, seed):
     delta = flows.hourly_inventory_delta(trips)
     con = duckdb.connect()
     con.register("trips", pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")]))
-    want = con.execute(flows.HOURLY_INVENTORY_DELTA_SQL).fetchall()
+    want = with_hourly_delta(con).execute("SELECT * FROM hourly_delta").fetchall()
     assert normalized([tuple(r) for r in delta.collect()]) == normalized(want)
 
     sums = delta.agg(F.sum("inbound_volume").alias("i"), F.sum("outbound_volume").alias("o"),

@@ -8,7 +8,7 @@ import pytest
 
 from dockflow import jobs
 from dockflow.operators import insights
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_rows, duck, with_hourly_delta
 
 CASES = {
     "truck_moves_by_station": insights.TRUCK_MOVES_BY_STATION_SQL,
@@ -20,7 +20,7 @@ CASES = {
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_insights_match_reference_sql(spark, data_root, dataset, name):
     tables_dir = os.path.join(data_root, dataset)
-    assert_same_rows(getattr(jobs, name)(spark, tables_dir), duck(tables_dir), CASES[name])
+    assert_same_rows(getattr(jobs, name)(spark, tables_dir), with_hourly_delta(duck(tables_dir)), CASES[name])
 
 
 def test_truck_moves_balance(spark, sf001):
