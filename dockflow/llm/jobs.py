@@ -70,10 +70,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, tables_dir, "documents"))
 
 
-@F.arrow_udf("string")
-def _decimal_text(ids: pa.Array) -> pa.Array:
+def decimal_text(ids: Column) -> Column:
     """Ids in decimal, joined by commas."""
-    return pc.binary_join(ids.cast(pa.list_(pa.string())), ",")
+
+    @F.arrow_udf("string")
+    def joined(arrays: pa.Array) -> pa.Array:
+        return pc.binary_join(arrays.cast(pa.list_(pa.string())), ",")
+
+    return joined(ids)
 
 
 def byte_level_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +86,7 @@ def byte_level_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks)
     return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_decimal_text("ids").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decimal_text(F.col("ids")).cast("binary"), 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
 
 

@@ -15,71 +15,83 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.memo import Memo
 
-WORD_END = 256
-SYMBOLS = 257
+SYMBOLS = 256
 
 
 class LongestMatch:
     """A trie of pieces with failure links that counts greedy word pieces in one pass.
 
-    ``pieces`` are pairs (bytes, whether the piece must end its word).  The
-    longest piece that fits is taken again and again from the left.  When a
-    node has no edge for the next symbol, its failure link leads to the node
-    reached after popping the pieces that are certain by then, and ``popped``
-    says how many those are; so each symbol is read once.
+    ``pieces`` are pairs (bytes, whether the piece ends its word; otherwise
+    more of the word must follow).  The longest piece that fits is taken again
+    and again from the left.  When a node has no edge for the next byte, its
+    failure link leads to the node reached after popping the pieces that are
+    certain by then, and ``popped`` says how many those are; so each byte is
+    read once.  What is left at the word's end is looked up by its node.
     """
 
     def __init__(self, pieces: Iterable[tuple[bytes, bool]]):
         self.edges: dict[int, int] = {}
-        children: list[list[tuple[int, int]]] = [[]]
-        accepts = {0: False}
+        self.spelled = [b""]
+        self.inner: set[bytes] = set()
+        self.last: set[bytes] = set()
+        children: list[list[int]] = [[]]
         for piece, ends_word in pieces:
+            if not piece:
+                continue
+            (self.last if ends_word else self.inner).add(piece)
             node = 0
-            for symbol in [*piece, *[WORD_END] * ends_word]:
+            for symbol in piece:
                 key = node * SYMBOLS + symbol
                 if key not in self.edges:
                     self.edges[key] = len(children)
-                    children[node].append((symbol, len(children)))
+                    children[node].append(len(children))
                     children.append([])
+                    self.spelled.append(self.spelled[node] + bytes([symbol]))
                 node = self.edges[key]
-            accepts[node] = node != 0
         self.failure = [-1] * len(children)
         self.popped = [0] * len(children)
         queue = deque([0])
         while queue:
             parent = queue.popleft()
-            for symbol, node in children[parent]:
+            for node in children[parent]:
                 queue.append(node)
-                if accepts.get(node):
+                if self.spelled[node] in self.inner:
                     self.failure[node], self.popped[node] = 0, 1
                     continue
-                state, popped = self.failure[parent], self.popped[parent]
+                symbol, state, popped = self.spelled[node][-1], self.failure[parent], self.popped[parent]
                 while state >= 0 and state * SYMBOLS + symbol not in self.edges:
                     popped += self.popped[state]
                     state = self.failure[state]
                 if state >= 0:
                     self.failure[node] = self.edges[state * SYMBOLS + symbol]
                     self.popped[node] = popped
-
-    def count(self, word: bytes) -> int:
-        """Pieces of one word; a word that the pieces cannot spell counts as one unknown token."""
-        if not word:
-            return 0
+        self.ending = Memo(self._at_end, limit=len(children))
+
+    def _at_end(self, node: int) -> int:
+        """Pieces of a node's own bytes as the end of a word; 0 if the pieces cannot spell them."""
+        left = self.spelled[node]
+        if left in self.last:
+            return 1
+        cut = next((n for n in range(len(left) - 1, 0, -1) if left[:n] in self.inner), 0)
+        rest = self._pieces(left[cut:]) if cut else 0
+        return rest and rest + 1
+
+    def _pieces(self, word: bytes) -> int:
         edges, failure, popped = self.edges, self.failure, self.popped
         node = total = 0
-        for symbol in (*word, WORD_END):
+        for symbol in word:
             while (key := node * SYMBOLS + symbol) not in edges:
                 if failure[node] < 0:
-                    return 1
+                    return 0
                 total += popped[node]
                 node = failure[node]
             node = edges[key]
-        while node:
-            if failure[node] < 0:
-                return 1
-            total += popped[node]
-            node = failure[node]
-        return total
+        ending = self.ending[node]
+        return ending and total + ending
+
+    def count(self, word: bytes) -> int:
+        """Pieces of one word; a word that the pieces cannot spell counts as one unknown token."""
+        return self._pieces(word) or (1 if word else 0)
 
 
 def printable_bytes() -> dict[str, int]:
