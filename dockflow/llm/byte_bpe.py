@@ -18,7 +18,7 @@ import base64
 import functools
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,8 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 RUNS = re.compile(rf" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 ID = np.dtype("<u4")
 MOST_SHARDS = 1024
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 500_000
+ROWS_AT_ONCE = 500
 
 
 def read_ranks(ranks_file: str) -> dict[bytes, int]:
@@ -130,7 +131,7 @@ def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "t
 
     def join_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _encoded_runs(folder, shards).of_run
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
             ids = [b"".join(map(ids_of.__getitem__, RUNS.findall(t or ""))) for t in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // ID.itemsize
             joined = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))
@@ -140,6 +141,12 @@ def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "t
             .mapInArrow(join_back, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
 
 
+def in_slices(arrays: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """``work`` on a few rows at a time, so that its own copies stay small."""
+    parts = [work(arrays.slice(at, ROWS_AT_ONCE)) for at in range(0, max(len(arrays), 1), ROWS_AT_ONCE)]
+    return pa.concat_arrays(parts)
+
+
 def decoded(ids: Column, ranks_file: str) -> Column:
     """The bytes that an array of ids stands for (NULL: no bytes).
 
@@ -147,12 +154,15 @@ def decoded(ids: Column, ranks_file: str) -> Column:
     then lie one behind the other, only the ends of the arrays are marked anew.
     """
 
-    @F.arrow_udf("binary")
-    def joined(arrays: pa.Array) -> pa.Array:
+    def join(arrays: pa.Array) -> pa.Array:
         counts = np.append(0, np.cumsum(pc.list_value_length(arrays).fill_null(0).to_numpy(zero_copy_only=False)))
         tokens = _token_table(ranks_file).take(arrays.flatten())
         ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False)))[counts]
         text = b"".join(tokens.to_pylist()) if tokens.offset else tokens.buffers()[2]
         return pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(ends.astype(np.int32)), text])
 
+    @F.arrow_udf("binary")
+    def joined(arrays: pa.Array) -> pa.Array:
+        return in_slices(arrays, join)
+
     return joined(ids)

@@ -75,7 +75,7 @@ def decimal_text(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def joined(arrays: pa.Array) -> pa.Array:
-        return pc.binary_join(arrays.cast(pa.list_(pa.string())), ",")
+        return byte_bpe.in_slices(arrays, lambda part: pc.binary_join(part.cast(pa.list_(pa.string())), ","))
 
     return joined(ids)
 
