@@ -120,8 +120,14 @@ def encode_distinct_runs(texts: DataFrame, ranks_file: str, folder: str, shards:
     return counts.agg(F.sum("runs")).first()[0] or 0
 
 
-def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and the array ``ids`` for every row; NULL and empty texts have none.  Special tokens are plain text."""
+def work_on_ids(docs: DataFrame, ranks_file: str, work: Callable[[pa.Array], dict[str, pa.Array]], columns: str,
+                key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and the ``columns`` that ``work`` makes of the token ids of a few rows at a time.
+
+    The ids are used in the worker that puts them together, so work that needs
+    them only for a short result never sends them through Spark.  NULL and
+    empty texts have no ids.  Special tokens are plain text.
+    """
     folder = run_folder(docs.sparkSession, "encoded-runs")
     texts = docs.select(F.col(text).alias("text"))
     shards = min(max(texts.rdd.getNumPartitions(), 1), MOST_SHARDS)
@@ -135,34 +141,36 @@ def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "t
             ids = [b"".join(map(ids_of.__getitem__, RUNS.findall(t or ""))) for t in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // ID.itemsize
             joined = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch["key"], joined], ["key", "ids"])
+            yield pa.RecordBatch.from_pydict({"key": batch["key"]} | work(joined))
 
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(join_back, f"key {kind}, ids array<int>").withColumnRenamed("key", key))
+            .mapInArrow(join_back, f"key {kind}, {columns}").withColumnRenamed("key", key))
 
 
-def in_slices(arrays: pa.Array, work: Callable[[pa.Array], pa.Array]) -> pa.Array:
-    """``work`` on a few rows at a time, so that its own copies stay small."""
-    parts = [work(arrays.slice(at, ROWS_AT_ONCE)) for at in range(0, max(len(arrays), 1), ROWS_AT_ONCE)]
-    return pa.concat_arrays(parts)
+def encode(docs: DataFrame, ranks_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and the array ``ids`` for every row; NULL and empty texts have none.  Special tokens are plain text."""
+    return work_on_ids(docs, ranks_file, lambda ids: {"ids": ids}, "ids array<int>", key, text)
 
 
-def decoded(ids: Column, ranks_file: str) -> Column:
-    """The bytes that an array of ids stands for (NULL: no bytes).
+def token_bytes(arrays: pa.Array, ranks_file: str) -> pa.Array:
+    """The bytes that each array of ids stands for (NULL: no bytes).
 
     The tokens of all arrays are taken from the table at once; as their bytes
     then lie one behind the other, only the ends of the arrays are marked anew.
     """
+    counts = np.append(0, np.cumsum(pc.list_value_length(arrays).fill_null(0).to_numpy(zero_copy_only=False)))
+    tokens = _token_table(ranks_file).take(arrays.flatten())
+    ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False)))[counts]
+    text = b"".join(tokens.to_pylist()) if tokens.offset else tokens.buffers()[2]
+    return pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(ends.astype(np.int32)), text])
 
-    def join(arrays: pa.Array) -> pa.Array:
-        counts = np.append(0, np.cumsum(pc.list_value_length(arrays).fill_null(0).to_numpy(zero_copy_only=False)))
-        tokens = _token_table(ranks_file).take(arrays.flatten())
-        ends = np.append(0, np.cumsum(pc.binary_length(tokens).to_numpy(zero_copy_only=False)))[counts]
-        text = b"".join(tokens.to_pylist()) if tokens.offset else tokens.buffers()[2]
-        return pa.Array.from_buffers(pa.binary(), len(arrays), [None, pa.py_buffer(ends.astype(np.int32)), text])
+
+def decoded(ids: Column, ranks_file: str) -> Column:
+    """The bytes that an array of ids stands for (NULL: no bytes), decoded a few rows at a time."""
 
     @F.arrow_udf("binary")
     def joined(arrays: pa.Array) -> pa.Array:
-        return in_slices(arrays, join)
+        return pa.concat_arrays([token_bytes(arrays.slice(at, ROWS_AT_ONCE), ranks_file)
+                                 for at in range(0, max(len(arrays), 1), ROWS_AT_ONCE)])
 
     return joined(ids)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 import pyarrow as pa
@@ -70,24 +71,20 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed_pieces(read_table(spark, tables_dir, "documents"))
 
 
-def decimal_text(ids: Column) -> Column:
-    """Ids in decimal, joined by commas."""
-
-    @F.arrow_udf("string")
-    def joined(arrays: pa.Array) -> pa.Array:
-        return byte_bpe.in_slices(arrays, lambda part: pc.binary_join(part.cast(pa.list_(pa.string())), ","))
-
-    return joined(ids)
-
-
 def byte_level_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level token ids of each document and the text they decode to, as checksums."""
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read_table(spark, tables_dir, "documents"), ranks)
-    return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(decimal_text(F.col("ids")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decoded(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+
+    def sha256(values: pa.Array) -> pa.Array:
+        return pa.array([hashlib.sha256(v.as_buffer()).hexdigest() for v in values], pa.string())
+
+    def checksums(ids: pa.Array) -> dict[str, pa.Array]:
+        return {"n_tokens": pc.list_value_length(ids).cast(pa.int64()),
+                "ids_sha256": sha256(pc.binary_join(ids.cast(pa.list_(pa.string())), ",")),
+                "decoded_sha256": sha256(byte_bpe.token_bytes(ids, ranks))}
+
+    return byte_bpe.work_on_ids(read_table(spark, tables_dir, "documents"), ranks, checksums,
+                                "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def documents_without_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
