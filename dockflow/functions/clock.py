@@ -16,6 +16,11 @@ def floor_hour(ts: Column) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
+def floor_month(ts: Column) -> Column:
+    """The first moment of a TIMESTAMP_NTZ's month, without any zone shift."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+
+
 def hour_of_day(ts: Column) -> Column:
     return F.hour(ts).cast("int")
 

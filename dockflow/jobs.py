@@ -155,7 +155,8 @@ def _fresh_warehouse(spark: SparkSession, t: TableSet, label: str):
     from dockflow.session import run_folder
 
     root = run_folder(spark, label)
-    wh = Warehouse.create(spark, f"{root}/warehouse", t.trips, t.stations, t.weather_hourly)
+    wh = Warehouse.create(spark, f"{root}/warehouse", t.trips, t.stations, t.weather_hourly,
+                          copy_trips=False)
     return wh, root
 
 
@@ -175,10 +176,9 @@ def load_trip_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from dockflow.plans import load
-
-    _, _, result = _load(spark, tables_dir, "audit")
-    return load.load_audit(result)
+    """The totals that the load stored."""
+    _, wh, result = _load(spark, tables_dir, "audit")
+    return wh.load_totals().where(F.col("run_id") == result.run_id).drop("run_id")
 
 
 def ledger_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,10 +215,18 @@ def recover_ghost_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- features and the flow model ----------------------------------------------------
 
-def _features(t: TableSet) -> DataFrame:
+def _delta(spark: SparkSession, t: TableSet) -> DataFrame:
+    """The hourly delta, written once for plans that read it more than once."""
+    from dockflow.session import run_folder
+
+    flows.hourly_inventory_delta(t.trips).write.parquet(path := f"{run_folder(spark, 'delta')}/delta")
+    return spark.read.parquet(path)
+
+
+def _features(spark: SparkSession, t: TableSet) -> DataFrame:
     from dockflow.operators import features
 
-    return features.feature_matrix(flows.hourly_inventory_delta(t.trips), t.weather_hourly, t.holiday_calendar)
+    return features.feature_matrix(_delta(spark, t), t.weather_hourly, t.holiday_calendar)
 
 
 def rolling_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,19 +236,19 @@ def rolling_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _features(_tables(spark, tables_dir))
+    return _features(spark, _tables(spark, tables_dir))
 
 
 def expanding_time_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockflow.operators import features
 
-    return features.expanding_time_splits(_features(_tables(spark, tables_dir)))
+    return features.expanding_time_splits(features.active_hours(_delta(spark, _tables(spark, tables_dir))))
 
 
 def expanding_station_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockflow.operators import features
 
-    return features.expanding_station_splits(_features(_tables(spark, tables_dir)))
+    return features.expanding_station_splits(features.active_hours(_delta(spark, _tables(spark, tables_dir))))
 
 
 def scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,12 +258,13 @@ def scenario_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.scenario_grid(baseline)
 
 
-# Saved final models per (session, tables folder), so scoring reuses training.
-_MODELS: dict[tuple[int, str], str] = {}
+# Saved final models by session and checksum of the training rows, so scoring reuses training.
+_MODELS: dict[tuple, str] = {}
 
 
-def _model_key(spark: SparkSession, tables_dir: str) -> tuple[int, str]:
-    return (id(spark.sparkContext), tables_dir.rstrip("/"))
+def _model_key(spark: SparkSession, features: DataFrame) -> tuple:
+    rows = features.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*features.columns))).first()
+    return (spark.sparkContext.applicationId, *rows)
 
 
 def _final_model(spark: SparkSession, tables_dir: str):
@@ -263,13 +272,13 @@ def _final_model(spark: SparkSession, tables_dir: str):
     from dockflow.operators import forecast
     from dockflow.session import run_folder
 
-    key = _model_key(spark, tables_dir)
+    features = _features(spark, _tables(spark, tables_dir)).persist()
+    key = _model_key(spark, features)
     if key not in _MODELS:
-        features = _features(_tables(spark, tables_dir)).persist()
         path = f"{run_folder(spark, 'model')}/flow_model"
         forecast.save_model(forecast.fit_flow_model(features), path)
-        features.unpersist()
         _MODELS[key] = path
+    features.unpersist()
     return forecast.load_model(_MODELS[key])
 
 
@@ -279,12 +288,12 @@ def train_flow_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from dockflow.operators import forecast
     from dockflow.session import run_folder
 
-    matrix = _features(_tables(spark, tables_dir)).persist()
+    path = f"{run_folder(spark, 'model')}/flow_model"
+    matrix = _features(spark, _tables(spark, tables_dir)).persist()
     splits = feats.expanding_time_splits(matrix).persist()
     folds, model = forecast.cross_validate(spark, matrix, splits)
-    path = f"{run_folder(spark, 'model')}/flow_model"
     forecast.save_model(model, path)
-    _MODELS[_model_key(spark, tables_dir)] = path
+    _MODELS[_model_key(spark, matrix)] = path
     folds = folds.persist()
     folds.count()
     splits.unpersist()

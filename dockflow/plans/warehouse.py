@@ -2,16 +2,17 @@
 
 Layout under ``root``:
 
-  trips/loaded_from=<ledger>/   trips, partitioned by the ledger that inserted
-                                them (NULL for trips stored before any load);
-                                a ledger's partition is rewritten whole, which
-                                makes a repeated or resumed load idempotent
+  trips/start_month=<yyyy-MM>/  trips, partitioned by the month they start in, so
+                                a question about a few months reads only those;
+                                ``loaded_from`` names the ledger that brought a
+                                trip (NULL for trips stored before any load)
   stations/                     station dimension, ghosts appended
   weather/year=<y>/             hourly weather, one partition per year, so a
                                 year can be replaced in one write
   forecasts/                    scenario forecasts, replaced whole
   quarantine/ledger=<ledger>/   rejected ledger rows as headered CSV
   load_progress/                one row per ledger whose load finished
+  load_totals/                  one row of totals per load
   models/                       saved flow models
 """
 
@@ -24,7 +25,8 @@ from pyspark.sql import types as T
 
 from dockflow import schemas
 
-TRIPS_STORED = T.StructType(schemas.TRIPS.fields + [T.StructField("loaded_from", T.StringType())])
+TRIPS_STORED = T.StructType(schemas.TRIPS.fields + [
+    T.StructField("loaded_from", T.StringType()), T.StructField("start_month", T.StringType())])
 WEATHER_STORED = T.StructType(schemas.WEATHER.fields + [T.StructField("year", T.IntegerType())])
 PROGRESS = T.StructType([
     T.StructField("ledger", T.StringType()),
@@ -32,13 +34,21 @@ PROGRESS = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
     T.StructField("run_id", T.StringType()),
 ])
+TOTALS = T.StructType([T.StructField("run_id", T.StringType())] + [
+    T.StructField(name, T.LongType()) for name in
+    ("raw_rows", "dropped_rows", "clean_rows", "quarantined_rows", "inserted_rows", "ghost_stations")])
 
 
 class Warehouse:
-    """Read and write the stored tables of one warehouse root."""
+    """Read and write the stored tables of one warehouse root.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``archive`` holds trips that are stored elsewhere: they count as stored,
+    are read in place and are never copied or written.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, archive: DataFrame | None = None):
         self.spark = spark
+        self.archive = archive
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -61,11 +71,24 @@ class Warehouse:
     # --- tables -------------------------------------------------------------------
 
     def trips_with_source(self) -> DataFrame:
-        return self._read("trips", TRIPS_STORED)
+        stored = self._read("trips", TRIPS_STORED).drop("start_month")
+        if self.archive is None:
+            return stored
+        return stored.unionByName(self.archive.withColumn("loaded_from", F.lit(None).cast("string")))
 
     def trips(self) -> DataFrame:
         return self.trips_with_source().drop("loaded_from")
 
+    def trips_of_months(self, first: str, last: str) -> DataFrame:
+        """Trips that start in the months ``first`` to ``last`` (both ``yyyy-MM``); other months are not read."""
+        stored = self._read("trips", TRIPS_STORED).where(F.col("start_month").between(first, last))
+        stored = stored.select(*schemas.TRIP_COLUMNS)
+        if self.archive is None:
+            return stored
+        after = F.add_months(F.to_date(F.lit(f"{last}-01")), 1).cast("timestamp_ntz")
+        since = F.lit(f"{first}-01").cast("timestamp_ntz")
+        return stored.unionByName(self.archive.where((F.col("start_time") >= since) & (F.col("start_time") < after)))
+
     def stations(self) -> DataFrame:
         return self._read("stations", schemas.STATIONS)
 
@@ -78,26 +101,21 @@ class Warehouse:
     def load_progress(self) -> DataFrame:
         return self._read("load_progress", PROGRESS)
 
+    def load_totals(self) -> DataFrame:
+        return self._read("load_totals", TOTALS)
+
     # --- writes -----------------------------------------------------------------
 
-    def write_trip_partitions(self, rows: DataFrame, spread: bool = True) -> None:
-        """Replace the ``loaded_from`` partitions present in ``rows``; others stay.
+    def append_trips(self, rows: DataFrame) -> None:
+        """Add new trips to their months; stored files stay as they are.
 
-        With ``spread``, range partitioning on (loaded_from, trip_id) splits a
-        large ledger over many tasks and keeps small ledgers together, bounding
-        the file count; rows bound for one partition need no such step.
+        Range partitioning on (month, trip_id) splits a large month over many
+        tasks and keeps small ones together, which bounds the number of files.
         """
-        rows = rows.select(*schemas.TRIP_COLUMNS, "loaded_from")
-        if spread:
-            rows = rows.repartitionByRange("loaded_from", "trip_id")
-        (rows.write
-         .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("loaded_from").parquet(self.path("trips")))
-
-    def append_trips(self, rows: DataFrame) -> None:
-        """Add new trips to their ledgers' partitions; stored files stay as they are."""
-        (rows.select(*schemas.TRIP_COLUMNS, "loaded_from").repartitionByRange("loaded_from", "trip_id")
-         .write.mode("append").partitionBy("loaded_from").parquet(self.path("trips")))
+        month = F.substring(F.col("start_time").cast("string"), 1, 7)
+        (rows.select(*schemas.TRIP_COLUMNS, "loaded_from", month.alias("start_month"))
+         .repartitionByRange("start_month", "trip_id")
+         .write.mode("append").partitionBy("start_month").parquet(self.path("trips")))
 
     def append_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("append").parquet(self.path("stations"))
@@ -129,11 +147,14 @@ class Warehouse:
     def record_progress(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, PROGRESS).write.mode("append").parquet(self.path("load_progress"))
 
+    def record_totals(self, rows: DataFrame) -> None:
+        schemas.conform_to(rows, TOTALS).write.mode("append").parquet(self.path("load_totals"))
+
     # --- creation -----------------------------------------------------------------
 
     def create_star_schema(self) -> "Warehouse":
         """Create the four typed tables (and the load log) where absent; existing ones are kept."""
-        self.ensure_table("trips", TRIPS_STORED, partition_by="loaded_from")
+        self.ensure_table("trips", TRIPS_STORED, partition_by="start_month")
         self.ensure_stations()
         self.ensure_table("weather", WEATHER_STORED, partition_by="year")
         self.ensure_table("forecasts", schemas.FORECASTS)
@@ -142,11 +163,16 @@ class Warehouse:
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, trips: DataFrame, stations: DataFrame,
-               weather: DataFrame) -> "Warehouse":
-        """Lay out a new warehouse from snapshots of the stored tables."""
-        wh = cls(spark, root)
-        wh.write_trip_partitions(schemas.conform_to(trips, schemas.TRIPS)
-                                 .withColumn("loaded_from", F.lit(None).cast("string")), spread=False)
+               weather: DataFrame, copy_trips: bool = True) -> "Warehouse":
+        """Lay out a new warehouse from snapshots of the stored tables.
+
+        Without ``copy_trips`` the given trips stay where they are and serve as
+        the archive; only new trips are written.
+        """
+        trips = schemas.conform_to(trips, schemas.TRIPS)
+        wh = cls(spark, root, None if copy_trips else trips)
+        if copy_trips:
+            wh.append_trips(trips.withColumn("loaded_from", F.lit(None).cast("string")))
         wh.replace_stations(stations)
         wh.ensure_table("load_progress", PROGRESS)
         (schemas.conform_to(weather, schemas.WEATHER).withColumn("year", F.year("datetime_local"))

@@ -49,3 +49,7 @@ def conform_to(df, schema: T.StructType):
     from pyspark.sql import functions as F
 
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+# Headered CSV that keeps texts as they are: outer blanks, quotes, backslashes and line breaks.
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+            "escape": '"', "multiLine": True}
