@@ -37,6 +37,17 @@ def _gated(t: TableSet) -> DataFrame:
 
 # --- conform and gate -----------------------------------------------------------
 
+def read_trip_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of all landed ledger files, read from the files themselves."""
+    from dockflow.session import run_folder
+    from dockflow.sources import ledgers
+
+    t = _tables(spark, tables_dir)
+    root = run_folder(spark, "ledgers")
+    ledgers.land_ledgers(t.ledger_bytes, root)
+    return ledgers.read_trip_ledgers(spark, root, t.ledger_files)
+
+
 def conform_ledger_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform.conform_ledger_headers(_tables(spark, tables_dir).ledger_files)
 

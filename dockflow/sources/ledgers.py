@@ -12,23 +12,28 @@ The result has the ``ride_ledger`` shape: ``ledger`` (path relative to the
 root), ``line_no`` (the header is line 1) and every warehouse field as text,
 NULL where the file has no such column.
 
-Line numbers are exact without reading any file in one task: each input
-split is numbered on its own (a window bounded by the split size), and a
-split's offset is the sum of the line counts of the earlier splits of its
-file (one row per split).  The CSV reader skips blank lines, so a file with
-blank lines numbers its later lines as if they were absent.
+Quoted fields may hold line breaks, so lines are counted as records, and
+whether a line break ends a record is known only from the file's start: each
+file is read by one task, as a stream, and many files in parallel.  The CSV
+reader skips blank lines; they are not counted.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.operators.conform import CANONICAL_COLUMNS, normalize_header_name
+from dockflow.schemas import CSV_TEXT
 
 # Encoding names as written in the ledger manifest, and Spark's names for them.
 ENCODINGS = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "iso-8859-1": "ISO-8859-1",
@@ -54,34 +59,28 @@ def _widest_header(spark: SparkSession, root: str) -> int:
 
 
 def _records(spark: SparkSession, paths: list[str], encoding: str, width: int = 1) -> DataFrame:
-    """Every CSV record of the files as positional text fields, with file and split identity.
+    """Every CSV record of the files as positional text fields, with its file and its place in reading order.
 
     The CSV source tokenizes natively into ``width`` positional columns;
     a record with fewer fields gets NULLs.  Headers are kept as records, so
     each file is mapped by its own header afterwards.
     """
     schema = ", ".join(f"c{i} string" for i in range(width))
-    reader = (spark.read.schema(schema)
-              .option("encoding", encoding).option("header", False).option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = (spark.read.schema(schema).options(**CSV_TEXT | {"header": False})
+              .option("encoding", encoding).option("mode", "PERMISSIVE")
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     return reader.csv(paths).select(
         F.array(*[F.col(f"c{i}") for i in range(width)]).alias("fields"),
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("file_time"),
         F.monotonically_increasing_id().alias("seq"),
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``line_no`` (1-based within each file) to lines carrying file, block and seq."""
-    per_split = lines.groupBy("file", "block").agg(F.count(F.lit(1)).alias("n"))
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    within = F.row_number().over(Window.partitionBy("file", "block").orderBy("seq"))
-    return (lines.withColumn("rn", within).join(offsets, ["file", "block"])
-            .withColumn("line_no", (F.col("offset") + F.col("rn")).cast("int")).drop("rn", "offset", "seq"))
+def number_records(records: DataFrame) -> DataFrame:
+    """Adds ``line_no`` (1-based within each file) to records carrying file and seq."""
+    in_file = Window.partitionBy("file").orderBy("seq")
+    return records.withColumn("line_no", F.row_number().over(in_file)).drop("seq")
 
 
 def header_positions(headers: DataFrame, aliases: dict[str, str], outputs: list[str], normalize) -> DataFrame:
@@ -138,9 +137,9 @@ def read_headed_csv(spark: SparkSession, root: str, aliases: dict[str, str], nor
         charset = encodings.get(rel, DEFAULT_ENCODING) if encodings is not None else DEFAULT_ENCODING
         by_encoding.setdefault(charset, []).append(_literal_path(unquote(f)))
     width = _widest_header(spark, root)
-    lines = reduce(DataFrame.unionByName, [_records(spark, paths, enc, width) for enc, paths in sorted(by_encoding.items())])
+    records = reduce(DataFrame.unionByName, [_records(spark, paths, enc, width) for enc, paths in sorted(by_encoding.items())])
     outputs = list(dict.fromkeys(aliases.values()))
-    numbered = number_lines(lines)
+    numbered = number_records(records)
     positions = header_positions(numbered.where(F.col("line_no") == 1), aliases, outputs, normalize)
     if len(files) <= MAX_BROADCAST_FILES:
         positions = F.broadcast(positions)
@@ -167,3 +166,27 @@ def read_trip_ledgers(spark: SparkSession, root: str, manifest: DataFrame | None
                                      ", ".join(f"{c} string" for c in LEDGER_FIELDS.values()))
     return rows.select(F.col("file").alias("ledger"), "line_no",
                        *[F.col(name).alias(col) for name, col in LEDGER_FIELDS.items()])
+
+
+def land_ledgers(ledger_bytes: DataFrame, root: str) -> int:
+    """Write each ledger's ``content`` as a file at its path below ``root``; returns how many there are.
+
+    The executors write, so ``root`` must be a folder that all of them share.
+    A path that leads out of ``root`` is refused.
+    """
+
+    def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = FileSystem.from_uri(root)
+        for batch in batches:
+            for ledger, content in zip(batch["ledger"], batch["content"], strict=True):
+                place = posixpath.normpath(posixpath.join(top, ledger.as_py()))
+                if not place.startswith(posixpath.normpath(top) + "/"):
+                    raise ValueError(f"ledger path outside its folder: {ledger}")
+                files.create_dir(posixpath.dirname(place), recursive=True)
+                part = f"{place}.{uuid.uuid4().hex}"  # a repeated task leaves one whole file
+                with files.open_output_stream(part) as out:
+                    out.write(content.as_buffer())
+                files.move(part, place)
+            yield pa.record_batch({"ledger": batch["ledger"]})
+
+    return len(ledger_bytes.select("ledger", "content").mapInArrow(land, "ledger string").collect())

@@ -8,8 +8,9 @@ import os
 
 import pytest
 
+from dockflow import jobs
 from dockflow.operators.conform import CANONICAL_COLUMNS, normalize_header_text
-from dockflow.sources.ledgers import LEDGER_FIELDS, read_trip_ledgers
+from dockflow.sources.ledgers import LEDGER_FIELDS, land_ledgers, read_trip_ledgers
 from dockflow.sources.tables import TableSet
 from tests.compare import normalized
 
@@ -57,3 +58,36 @@ def test_ledger_files_round_trip(spark, data_root, dataset, tmp_path):
 
 def test_no_files_reads_no_rows(spark, tmp_path):
     assert read_trip_ledgers(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_landed_files_read_as_a_csv_parser_does(spark, data_root, dataset):
+    tables_dir = os.path.join(data_root, dataset)
+    t = TableSet(spark, tables_dir)
+    encodings = {r.ledger: r.encoding for r in t.ledger_files.collect()}
+    expected = []
+    for file in t.ledger_bytes.collect():
+        header, *records = csv.reader(io.StringIO(file.content.decode(encodings[file.ledger]), newline=""))
+        at = {LEDGER_FIELDS.get(CANONICAL_COLUMNS.get(normalize_header_text(h))): i for i, h in enumerate(header)}
+        expected += [(file.ledger, n, *(r[at[c]] or None if c in at else None for c in COLUMNS[2:]))
+                     for n, r in enumerate(records, 2)]
+    got = jobs.read_trip_ledgers(spark, tables_dir)
+    assert got.columns == COLUMNS
+    assert normalized([tuple(r) for r in got.collect()]) == normalized(expected)
+
+
+def test_quoted_line_breaks_and_quotes_stay_in_their_field(spark, tmp_path):
+    # A made-up ledger.
+    content = b'Trip Id,Start Station Name,User Type\r\n1,"A ""B"", C\nD","x ""y"" \nz"\r\n2,E,\r\n3,"","N/A"\r\n'
+    files = spark.createDataFrame([("a b/ü 100%.csv", bytearray(content))], "ledger string, content binary")
+    assert land_ledgers(files, str(tmp_path)) == 1
+    rows = read_trip_ledgers(spark, str(tmp_path)).orderBy("line_no").collect()
+    assert [(r.ledger, r.line_no, r.trip_id, r.user_type) for r in rows] == [
+        ("a b/ü 100%.csv", 2, "1", 'x "y" \nz'), ("a b/ü 100%.csv", 3, "2", None), ("a b/ü 100%.csv", 4, "3", "N/A")]
+
+
+def test_ledgers_land_only_below_their_folder(spark, tmp_path):
+    files = spark.createDataFrame([("../out.csv", bytearray(b"Trip Id"))], "ledger string, content binary")
+    with pytest.raises(Exception, match="outside its folder"):
+        land_ledgers(files, str(tmp_path / "in"))
+    assert not (tmp_path / "out.csv").exists()
