@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pandas as pd
@@ -49,6 +50,23 @@ PARTS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|svg|iframe|textarea|object)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|([^<]+|<)""", re.I | re.S)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Pages may leave out some end tags.  By start tag: the open elements that it ends, and those that it doesn't look past.
+CELLS = ("table", "caption", "td", "th")
+ENDED = {
+    "body": (("head",), ()),
+    "li": (("li",), ("ul", "ol", "menu", *CELLS)),
+    "option": (("option",), ("select",)),
+    "optgroup": (("option", "optgroup"), ("select",)),
+    "tr": (("tr", "caption"), ("table",)),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), ("dl", *CELLS))),
+    **dict.fromkeys(("td", "th"), (("td", "th"), ("table",))),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (("tbody", "thead", "tfoot", "caption"), ("table",))),
+}
+LOOSE = frozenset(("p", *ENDED))
+IN_PARAGRAPH = frozenset(("select", "option", "legend"))
+ENDINGS = defaultdict(list, {name: [rule] for name, rule in ENDED.items()})
+for _name in BLOCKS - IN_PARAGRAPH:
+    ENDINGS[_name].append((("p",), ("button", *CELLS)))
 WORDS = re.compile(r"\w+")
 
 
@@ -61,6 +79,51 @@ class BlockRules:
     max_links: float = 0.2
 
 
+class OpenElements:
+    """The elements that are open at one place of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.names: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.firm: list[int] = []  # places of blocks whose end tag cannot be left out
+        self.outside: list[int] = []  # places of elements outside the article
+
+    def start(self, name: str, outside: bool) -> None:
+        at = len(self.names)
+        self.names.append(name)
+        self.places[name].append(at)
+        if name in BLOCKS and name not in LOOSE:
+            self.firm.append(at)
+        if outside:
+            self.outside.append(at)
+
+    def last(self, names: tuple[str, ...]) -> int:
+        """The place of the innermost open element with one of the names, or -1."""
+        return max((own[-1] for n in names if (own := self.places.get(n))), default=-1)
+
+    def ended_by(self, name: str, ends: bool) -> int:
+        """The place of the outermost element that a tag ends, with all inside it; -1 if it ends none.
+
+        The end tag of an element within lines, such as ``b``, does not end a block around it.
+        """
+        if ends:
+            at = self.last((name,))
+            return at if name in BLOCKS or name in OUTSIDE or not self.firm or at > self.firm[-1] else -1
+        found = []
+        for names, walls in ENDINGS.get(name, ()):
+            wall = self.last(walls)
+            found += [own[-1] for n in names if (own := self.places.get(n)) and own[-1] > wall]
+        return min(found, default=-1)
+
+    def end(self, at: int) -> None:
+        for name in self.names[at:]:
+            self.places[name].pop()
+        del self.names[at:]
+        for places in (self.firm, self.outside):
+            while places and places[-1] >= at:
+                places.pop()
+
+
 @dataclass
 class Block:
     text: str
@@ -73,7 +136,7 @@ def blocks_of(page: str) -> list[Block]:
     """The page's blocks with text, in order, white space reduced to single blanks."""
     blocks: list[Block] = []
     parts: list[str] = []
-    open_outside: list[tuple[str, int]] = []  # elements outside the article, and open elements of that name in them
+    around = OpenElements()
     linked = in_link = 0
     heading = False
 
@@ -81,7 +144,7 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, bool(open_outside), heading))
+            blocks.append(Block(text, linked, bool(around.outside), heading))
         parts.clear()
         linked = 0
 
@@ -105,14 +168,15 @@ def blocks_of(page: str) -> list[Block]:
             parts.append(" ")
         if name in EMPTY:
             continue
-        if open_outside and open_outside[-1][0] == name:
-            depth = open_outside[-1][1] + (-1 if ends else 1)
-            if not depth:
+        if (at := around.ended_by(name, ends)) >= 0:
+            if around.outside and around.outside[-1] >= at:
                 close()
-            open_outside[-1:] = [(name, depth)] if depth else []
-        elif not ends and (name in OUTSIDE or name not in ("html", "body", "main", "article") and MARKED.search(part[4])):
-            close()
-            open_outside.append((name, 1))
+            around.end(at)
+        if not ends:
+            outside = name in OUTSIDE or name not in ("html", "body", "main", "article") and bool(MARKED.search(part[4]))
+            if outside:
+                close()
+            around.start(name, outside)
     close()
     return blocks
 

@@ -157,6 +157,26 @@ def test_page_text_is_the_article(spark):
     assert (found[2], found[3], found[4]) == ("", "", "&am")
 
 
+ARTICLE = "It was the first day of the year and the rain fell on all of the houses in the town."
+
+
+@pytest.mark.parametrize("menu", [
+    "<header><form><select><option>A<option>B</select></form></header>",
+    '<nav><ul><li class="nav-item">A<li class="nav-item">B<ul><li>C</ul></ul></nav>',
+    '<div><p class="share">A<p>B</div>',
+    '<div><span class="share">A<b>B</div>',
+    "<aside><table><tr><td>A<td>B<tr><td>C</table></aside>",
+    "<head><title>A</title><body>",
+])
+def test_end_tags_may_be_left_out(menu):
+    assert html_text.main_text(f"{menu}<p>{ARTICLE}</p>").endswith(ARTICLE)
+
+
+def test_end_tags_of_other_elements_do_not_end_a_menu():
+    page = f"<b><nav><div><p>{ARTICLE}</p></div></b></i><ul><li>A<ul><li>B</ul><p>{ARTICLE}</ul></nav><p>{ARTICLE} Yes."
+    assert html_text.main_text(page) == f"{ARTICLE} Yes."
+
+
 @pytest.mark.parametrize("dataset", ["odd"])
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
