@@ -5,11 +5,16 @@ and the like, and blocks made of links, are boilerplate; long blocks with many
 function words are text.  Short blocks, and those without function words such as
 tables, tell too little, so in the second pass each takes the label of the
 nearest decided block around it.
+
+Names such as ``sidebar`` mark boilerplate, but also the layout around an
+article that has a sidebar.  So a marked element is boilerplate only if the
+article is not in it.
 """
 
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections import defaultdict
 from dataclasses import dataclass
@@ -41,7 +46,7 @@ tfoot th thead title tr ul
 OUTSIDE = frozenset("""
 aside button dialog footer form head header menu nav noscript option select
 """.split())
-# Names in class, id or role attributes that mark such content.
+# Names in class, id or role attributes that mark such content, or the layout around it.
 MARKED = re.compile(
     r"""\s(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|"""
     r"""notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|sidebar|widget|menu|nav\w*|breadcrumbs?|"""
@@ -72,11 +77,15 @@ WORDS = re.compile(r"\w+")
 
 @dataclass(frozen=True)
 class BlockRules:
-    """``short`` is in characters, the densities are shares of a block's words and characters."""
+    """``short`` is in characters, the densities are shares of a block's words and characters.
+
+    ``max_marked`` is the largest share of a page's running text in a marked element that is boilerplate.
+    """
 
     short: int = 70
     min_stop_words: float = 0.08
     max_links: float = 0.2
+    max_marked: float = 0.3
 
 
 class OpenElements:
@@ -87,6 +96,7 @@ class OpenElements:
         self.places: defaultdict[str, list[int]] = defaultdict(list)
         self.firm: list[int] = []  # places of blocks whose end tag cannot be left out
         self.outside: list[int] = []  # places of elements outside the article
+        self.marked: list[tuple[int, Marked]] = []
 
     def start(self, name: str, outside: bool) -> None:
         at = len(self.names)
@@ -115,7 +125,10 @@ class OpenElements:
             found += [own[-1] for n in names if (own := self.places.get(n)) and own[-1] > wall]
         return min(found, default=-1)
 
-    def end(self, at: int) -> None:
+    def end(self, at: int, blocks: int) -> None:
+        """Close the elements from a place on, when the page has had so many blocks."""
+        while self.marked and self.marked[-1][0] >= at:
+            self.marked.pop()[1].end = blocks
         for name in self.names[at:]:
             self.places[name].pop()
         del self.names[at:]
@@ -124,6 +137,19 @@ class OpenElements:
                 places.pop()
 
 
+@dataclass
+class Marked:
+    """An element with a name of boilerplate: its blocks, and whether the page's first article or h1 is in it.
+
+    ``apart`` tells that the article is in no such element.
+    """
+
+    first: int
+    end: int = -1
+    main: bool = False
+    apart: bool = False
+
+
 @dataclass
 class Block:
     text: str
@@ -132,11 +158,12 @@ class Block:
     heading: bool
 
 
-def blocks_of(page: str) -> list[Block]:
-    """The page's blocks with text, in order, white space reduced to single blanks."""
+def blocks_of(page: str) -> tuple[list[Block], list[Marked]]:
+    """The page's blocks with text, in order, white space reduced to single blanks; and its marked elements."""
     blocks: list[Block] = []
     parts: list[str] = []
-    around = OpenElements()
+    around, marked = OpenElements(), []
+    awaited, apart = {"article", "main", "h1"}, False
     linked = in_link = 0
     heading = False
 
@@ -169,16 +196,28 @@ def blocks_of(page: str) -> list[Block]:
         if name in EMPTY:
             continue
         if (at := around.ended_by(name, ends)) >= 0:
-            if around.outside and around.outside[-1] >= at:
+            if around.outside and around.outside[-1] >= at or around.marked and around.marked[-1][0] >= at:
                 close()
-            around.end(at)
-        if not ends:
-            outside = name in OUTSIDE or name not in ("html", "body", "main", "article") and bool(MARKED.search(part[4]))
-            if outside:
-                close()
-            around.start(name, outside)
+            around.end(at, len(blocks))
+        if ends:
+            continue
+        if name in awaited and not around.outside:
+            awaited -= {name} if name == "h1" else {"article", "main"}
+            apart |= name != "h1" and not around.marked
+            for _, element in around.marked:
+                element.main = True
+        if name in OUTSIDE:
+            close()
+        elif name not in ("html", "body", "main", "article") and MARKED.search(part[4]):
+            close()
+            marked.append(Marked(len(blocks)))
+            around.marked.append((len(around.names), marked[-1]))
+        around.start(name, name in OUTSIDE)
     close()
-    return blocks
+    around.end(0, len(blocks))
+    for element in marked:
+        element.apart = apart
+    return blocks, marked
 
 
 def _judge(block: Block, rules: BlockRules) -> bool | None:
@@ -193,6 +232,25 @@ def _judge(block: Block, rules: BlockRules) -> bool | None:
     return None
 
 
+def _drop_marked(blocks: list[Block], labels: list[bool | None], marked: list[Marked], rules: BlockRules) -> None:
+    """Set apart the blocks of marked elements, except those around the article.
+
+    These hold the page's first article or h1 with running text, or, if the
+    page has no article element, much of all running text; their blocks keep
+    their own labels.
+    """
+    running = [0, *itertools.accumulate(len(b.text) if label else 0 for b, label in zip(blocks, labels, strict=True))]
+    depth = [0] * (len(blocks) + 1)
+    for element in marked:
+        own = running[element.end] - running[element.first]
+        if element.apart or not (own > rules.max_marked * running[-1] or element.main and (own or not running[-1])):
+            depth[element.first] += 1
+            depth[element.end] -= 1
+    for i, inside in enumerate(itertools.accumulate(depth[:-1])):
+        if inside:
+            blocks[i].outside, labels[i] = True, False
+
+
 def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     """The article's blocks, joined by an empty line; empty if the page has none.
 
@@ -200,8 +258,9 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     is text and not farther than the other; headings look only at what
     follows.  A page without any decided text keeps its undecided blocks.
     """
-    blocks = blocks_of(page or "")
+    blocks, marked = blocks_of(page or "")
     labels = [_judge(b, rules) for b in blocks]
+    _drop_marked(blocks, labels, marked, rules)
     if True not in labels:
         return "\n\n".join(b.text for b, label in zip(blocks, labels, strict=True) if label is None)
     away = len(blocks) + 1

@@ -177,6 +177,16 @@ def test_end_tags_of_other_elements_do_not_end_a_menu():
     assert html_text.main_text(page) == f"{ARTICLE} Yes."
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content with-sidebar"><p>{0}</p><div class="sidebar"><p>{1}</p></div></div>',
+    '<div id="page" class="no-sidebar"><h1></h1><p>{0}</p></div><div class="related"><p>{1}</p></div>',
+    '<div class="search-page"><article><p>{0}</p></article><div class="comments"><article>{1}</article></div></div>',
+])
+def test_layout_named_after_a_sidebar_keeps_its_article(page):
+    aside = "This is one of the other things that you may like to read on the way to your work."
+    assert html_text.main_text(page.format(" ".join([ARTICLE] * 4), aside)) == " ".join([ARTICLE] * 4)
+
+
 @pytest.mark.parametrize("dataset", ["odd"])
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, dataset):
     tables = os.path.join(data_root, dataset)
