@@ -101,8 +101,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are copies or near copies of each other?  The first of each class would be kept."""
-    classes = near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
-    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    return near_duplicates.duplicate_classes(read_table(spark, tables_dir, "documents"))
 
 
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def bag_minhash(bags: list[tuple[np.ndarray, np.ndarray]], registers: int = REGI
     return times
 
 
-def _signed(texts: DataFrame, kind: str) -> DataFrame:
+def _signed(texts: DataFrame) -> DataFrame:
     """For each text with a word: ``id``, a digest of its words, and one hash for each band of its signature."""
     bands = np.arange(BANDS, dtype=np.uint64)
 
@@ -112,10 +112,10 @@ def _signed(texts: DataFrame, kind: str) -> DataFrame:
                 signed = pd.DataFrame({"id": part["id"], "digest": digest, "bands": list(hashes.view(np.int64))})
                 yield signed[[len(h) > 0 for h, _ in bags]]
 
-    return texts.dropna().mapInPandas(sign, f"id {kind}, digest binary, bands array<long>")
+    return texts.dropna().mapInPandas(sign, "id long, digest binary, bands array<long>")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts are similar enough."""
 
     def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -126,7 +126,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, kind: str) -> DataFrame:
 
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return pairs.select("a", "b", "text_a", "text_b").mapInPandas(check, f"a {kind}, b {kind}")
+    return pairs.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
 
 
 def similar_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
@@ -154,7 +154,7 @@ def similar_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def _links_between_groups(placed: DataFrame, texts: DataFrame, kind: str, saved: Callable) -> DataFrame:
+def _links_between_groups(placed: DataFrame, texts: DataFrame, saved: Callable) -> DataFrame:
     """Links within a band between texts that its first text did not bring together.
 
     Those apart from the first text's group are compared with the whole band.
@@ -173,24 +173,25 @@ def _links_between_groups(placed: DataFrame, texts: DataFrame, kind: str, saved:
 
     asked = dealt(waiting, False, "n", "asking").unionByName(dealt(waiting.where(apart), True, "asking", "n"))
     return (asked.join(texts, "id").groupBy("band", "n_block", "asking_block")
-            .applyInPandas(similar_in_blocks, f"a {kind}, b {kind}"))
+            .applyInPandas(similar_in_blocks, "a long, b long"))
 
 
-def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``class_id``, the smallest key among the texts linked with it directly or through others.
+def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` (``id``, ``row``), and for each id of a text with a word the ``first`` row of its class.
 
-    NULL texts and texts without a word are a class each.  ``key`` must be
-    unique and not NULL.
+    Keys may be missing or repeated, so rows are told apart by a number of
+    their own.  It is written with them, as it may differ when computed again.
+    ``first`` holds the smallest key and, among rows with that key, the smallest id.
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
-    kind = docs.schema[key].dataType.simpleString()
 
     def saved(frame: DataFrame, name: str) -> DataFrame:
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = saved(_signed(texts, kind), "signed")
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*docs.columns).alias("row")), "rows")
+    texts = rows.select("id", F.col("row")[text].alias("text"))
+    signed = saved(_signed(texts), "signed")
     firsts = saved(signed.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
     banded = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
               .select("id", F.explode("bands").alias("band")))
@@ -199,7 +200,7 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
     wanted = saved(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
 
     tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "tried")
-    links = saved(_verified(tried, wanted, kind), "links")
+    links = saved(_verified(tried, wanted), "links")
     groups = saved(connected_components(links), "groups")
 
     def grouped(frame: DataFrame, of: str, name: str) -> DataFrame:
@@ -207,17 +208,33 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return frame.join(known, of, "left").withColumn(name, F.coalesce(name, of))
 
     placed = saved(grouped(grouped(members, "id", "group"), "first", "first_group"), "placed")
-    more = saved(_links_between_groups(placed, wanted, kind, saved), "more")
+    more = saved(_links_between_groups(placed, wanted, saved), "more")
     if not more.isEmpty():
         groups = saved(connected_components(links.unionByName(more)), "all-groups")
 
-    classes = saved(grouped(firsts, "first", "class_id").select("digest", "class_id"), "classes")
-    found = signed.select("id", "digest").join(classes, "digest").select("id", "class_id")
-    return (texts.select("id").join(found, "id", "left")
-            .select(F.col("id").alias(key), F.coalesce("class_id", "id").alias("class_id")))
+    classes = saved(grouped(firsts, "first", "class").select("digest", "class"), "classes")
+    found = saved(signed.select("id", "digest").join(classes, "digest").select("id", "class"), "found")
+    keys = rows.select("id", F.col("row")[key].alias("key"))
+    smallest = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "id")).alias("first")
+    named = saved(found.join(keys, "id").groupBy("class").agg(smallest), "named")
+    return rows, found.join(named, "class").select("id", "first")
+
+
+def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """For each row ``key``, ``class_id`` and whether it is the one of its class to be ``kept``.
+
+    ``class_id`` is the smallest key among the texts linked with the row's
+    directly or through others, NULL if none of them has a key.  NULL texts and
+    texts without a word are a class each.  Of rows with the same key in a
+    class, one is kept.
+    """
+    rows, found = _classed(docs.select(key, text), key, text)
+    return rows.select("id", F.col("row")[key].alias("own")).join(found, "id", "left").select(
+        F.col("own").alias(key), F.when(F.col("first").isNull(), F.col("own")).otherwise(F.col("first.key")).alias("class_id"),
+        F.coalesce(F.col("first.id") == F.col("id"), F.lit(True)).alias("kept"))
 
 
 def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each class of near duplicates, that with the smallest key, with all its columns."""
-    kept = duplicate_classes(docs, key, text).where(F.col("class_id") == F.col(key)).select(key)
-    return docs.join(kept, key, "left_semi")
+    rows, found = _classed(docs, key, text)
+    return rows.join(found.where("first.id != id").select("id"), "id", "left_anti").select("row.*")

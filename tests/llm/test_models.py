@@ -111,6 +111,18 @@ def test_near_duplicate_classes_equal_all_pairs(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(set(leader))
 
 
+def test_near_duplicates_with_repeated_and_missing_keys(spark):
+    big = 2**60 + 1
+    rows = [(big, "a b c"), (big, "a b c"), (big, "d e f"), (None, "a b c"), (None, "g h i"), (None, "g h  i"), (None, None), (7, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = collections.Counter(map(tuple, near_duplicates.duplicate_classes(docs).collect()))
+    assert found == collections.Counter([
+        (big, big, True), (big, big, False), (big, big, True), (None, big, False), (None, None, True), (None, None, False),
+        (None, None, True), (7, 7, True)])
+    kept = collections.Counter((r.doc_id, r.text and " ".join(r.text.split())) for r in near_duplicates.keep_first_of_class(docs).collect())
+    assert kept == collections.Counter([(big, "a b c"), (big, "d e f"), (None, "g h i"), (None, None), (7, "")])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (210, 205), (205, 210)]
     found = {r.id: r.component for r in components.connected_components(
