@@ -10,8 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.llm import (byte_bpe, html_text, language_id, language_model, near_duplicates, packing, pseudonyms,
-                           quality_rules, token_counts, vector_links, word_bpe)
+from dockflow.llm import (byte_bpe, filter_audit, html_text, language_id, language_model, lexical_search,
+                           near_duplicates, packing, pseudonyms, quality_rules, reply_trees, token_counts, vector_links,
+                           word_bpe)
 from dockflow.sources.tables import read_table
 
 
@@ -108,3 +109,23 @@ def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which embeddings are near duplicates of each other (cosine 0.95 or more), and which one would be kept?"""
     found = vector_links.link_vectors(read_table(spark, tables_dir, "embeddings"), min_cosine=0.95)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents resemble each benchmark item most, word for word?  The ten best of each."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What does each document filter remove, repeat or lose, in every order of the filters?"""
+    return filter_audit.audit_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def chat_contents(conversations: DataFrame) -> DataFrame:
+    """What the training texts made of conversations hold, read back from them: their turns and the learned text."""
+    chats = reply_trees.format_branches(reply_trees.thread_turns(conversations))
+    read = chats.withColumns({"turns": reply_trees.turns_of("chat"), "learned": reply_trees.learned_text("chat", "loss_spans")})
+    told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(F.col("tree").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(told, 256).alias("turns_sha256"), F.char_length("learned").cast("long").alias("loss_chars"),
+                       F.sha2("learned", 256).alias("loss_sha256"), F.char_length("chat").cast("long").alias("formatted_chars"))
