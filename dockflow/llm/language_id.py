@@ -10,6 +10,7 @@ with the highest cosine.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.llm.batches import by_length
+
 DIMENSIONS = 512
 UNKNOWN = "und"
 BLOCK = 4096
@@ -92,8 +95,8 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
 
     def partial_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         letters, sums = _letters(), {}
-        for frame in frames:
-            for name, texts in frame.groupby("lang")["text"]:
+        for part in itertools.chain.from_iterable(map(by_length, frames)):
+            for name, texts in part.groupby("lang")["text"]:
                 codes = np.concatenate([letters.sequences(t) for t in texts])
                 sums[name] = sums.get(name, 0) + letters.bundle(codes)
         if sums:

@@ -12,11 +12,15 @@ two texts share a register with a probability equal to their similarity.
 Equal texts are folded first.  Texts that share a band of registers are then
 compared with the band's first text, which settles nearly all of them.  Only
 texts of one band that are still in different groups are compared with all of it.
+Each comparison starts with one byte of every register, a tenth of a text or
+less, and reads the texts only if enough of these bytes agree.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,6 +28,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.joins import bounded_broadcast
+from dockflow.llm.batches import by_length
 from dockflow.llm.components import connected_components
 from dockflow.llm.memo import Memo
 from dockflow.session import run_folder
@@ -32,7 +38,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 30, 5  # two texts of similarity 0.8 share no band once in 150,000 times
 REGISTERS = BANDS * ROWS
-TEXTS_AT_ONCE = 500
+# Texts of similarity 0.8 agree in fewer of 150 registers once in 6 million times.
+LEAST_AGREEMENT = 90
 BLOCK = 250
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -96,23 +103,48 @@ def bag_minhash(bags: list[tuple[np.ndarray, np.ndarray]], registers: int = REGI
 
 
 def _signed(texts: DataFrame) -> DataFrame:
-    """For each text with a word: ``id``, a digest of its words, and one hash for each band of its signature."""
+    """For each text with a word: ``id``, a digest of its words, a hash for each band of its signature, and ``marks``.
+
+    ``marks`` holds one byte of every register.
+    """
     bands = np.arange(BANDS, dtype=np.uint64)
 
     def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in itertools.chain.from_iterable(map(by_length, frames)):
+            bags = [shingles(t) for t in part["text"]]
+            times = np.ascontiguousarray(bag_minhash(bags)).view(np.uint64)
+            hashes = np.broadcast_to(mixed(bands + np.uint64(1)), (len(bags), BANDS))
+            for row in range(ROWS):
+                hashes = mixed(hashes + times.reshape(-1, BANDS, ROWS)[:, :, row])
+            digest = [xxhash.xxh3_128_digest(b" ".join(t.encode("utf-8", "replace").split())) for t in part["text"]]
+            signed = pd.DataFrame({"id": part["id"], "digest": digest, "bands": list(hashes.view(np.int64)),
+                                   "marks": [m.tobytes() for m in mixed(times).astype(np.uint8)]})
+            yield signed[[len(h) > 0 for h, _ in bags]]
+
+    return texts.dropna().mapInPandas(sign, "id long, digest binary, bands array<long>, marks binary")
+
+
+def agreement(marks: pd.Series) -> np.ndarray:
+    """The marks of several texts as one row of bytes each."""
+    return np.frombuffer(b"".join(marks), np.uint8).reshape(-1, REGISTERS)
+
+
+def _with_both(pairs: DataFrame, of: DataFrame, name: str) -> DataFrame:
+    """The pairs (``a``, ``b``) with column ``name`` of both ends."""
+    for end in ("a", "b"):
+        pairs = pairs.join(of.select(F.col("id").alias(end), F.col(name).alias(f"{name}_{end}")), end)
+    return pairs.select("a", "b", f"{name}_a", f"{name}_b")
+
+
+def _close(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs whose marks agree often enough to compare their texts."""
+
+    def check(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for at in range(0, len(frame), TEXTS_AT_ONCE):
-                part = frame.iloc[at:at + TEXTS_AT_ONCE]
-                bags = [shingles(t) for t in part["text"]]
-                times = np.ascontiguousarray(bag_minhash(bags)).view(np.uint64).reshape(-1, BANDS, ROWS)
-                hashes = np.broadcast_to(mixed(bands + np.uint64(1)), times.shape[:2])
-                for row in range(ROWS):
-                    hashes = mixed(hashes + times[:, :, row])
-                digest = [xxhash.xxh3_128_digest(b" ".join(t.encode("utf-8", "replace").split())) for t in part["text"]]
-                signed = pd.DataFrame({"id": part["id"], "digest": digest, "bands": list(hashes.view(np.int64))})
-                yield signed[[len(h) > 0 for h, _ in bags]]
+            agreed = (agreement(frame["marks_a"]) == agreement(frame["marks_b"])).sum(axis=1)
+            yield frame.loc[agreed >= LEAST_AGREEMENT, ["a", "b"]]
 
-    return texts.dropna().mapInPandas(sign, "id long, digest binary, bands array<long>")
+    return _with_both(pairs, marks, "marks").mapInPandas(check, "a long, b long")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -124,9 +156,19 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             similar = [overlap(bag[a], bag[b]) >= SIMILARITY for a, b in zip(frame["text_a"], frame["text_b"], strict=True)]
             yield frame.loc[similar, ["a", "b"]]
 
-    for end in ("a", "b"):
-        pairs = pairs.join(texts.select(F.col("id").alias(end), F.col("text").alias(f"text_{end}")), end)
-    return pairs.select("a", "b", "text_a", "text_b").mapInPandas(check, "a long, b long")
+    return _with_both(pairs, texts, "text").mapInPandas(check, "a long, b long")
+
+
+def close_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
+    """The texts of a block that are worth comparing: asking ones and those of other groups with similar marks."""
+    members, asking = block[~block["asks"]], block[block["asks"]]
+    marks, found = agreement(members["marks"]), np.zeros(len(members), bool)
+    asked = np.zeros(len(asking), bool)
+    for i, (own, group) in enumerate(zip(agreement(asking["marks"]), asking["group"], strict=True)):
+        near = ((marks == own).sum(axis=1) >= LEAST_AGREEMENT) & (members["group"].to_numpy() != group)
+        found |= near
+        asked[i] = near.any()
+    return pd.concat([members[found], asking[asked]])[["band", "id"]]
 
 
 def similar_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
@@ -154,16 +196,15 @@ def similar_in_blocks(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def _links_between_groups(placed: DataFrame, texts: DataFrame, saved: Callable) -> DataFrame:
-    """Links within a band between texts that its first text did not bring together.
+def _in_blocks(placed: DataFrame, details: DataFrame, compare: Callable, schema: str, saved: Callable) -> DataFrame:
+    """Compare, in each band, the texts apart from its first text's group with the whole band.
 
-    Those apart from the first text's group are compared with the whole band.
     Both sides are cut into blocks, so a band with most of the texts is spread
-    over many tasks; a band of two texts has been compared already.
+    over many tasks.
     """
     apart = F.col("group") != F.col("first_group")
     blocks = saved(placed.groupBy("band").agg(F.count("*").alias("n"), F.count_if(apart).alias("asking"))
-                   .where("n > 2 and asking > 0")
+                   .where("n > 1 and asking > 0")
                    .select("band", *(F.ceil(F.col(c) / BLOCK).cast("int").alias(c) for c in ("n", "asking"))), "blocks")
     waiting = placed.join(blocks, "band")
 
@@ -172,8 +213,7 @@ def _links_between_groups(placed: DataFrame, texts: DataFrame, saved: Callable)
                            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - F.lit(1).cast("long"))).alias(f"{other}_block"))
 
     asked = dealt(waiting, False, "n", "asking").unionByName(dealt(waiting.where(apart), True, "asking", "n"))
-    return (asked.join(texts, "id").groupBy("band", "n_block", "asking_block")
-            .applyInPandas(similar_in_blocks, "a long, b long"))
+    return asked.join(details, "id").groupBy("band", "n_block", "asking_block").applyInPandas(compare, schema)
 
 
 def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
@@ -185,32 +225,42 @@ def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame
     """
     spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "near-duplicates")
 
-    def saved(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+    def saved(frame: DataFrame, name: str, prefix: str = "") -> DataFrame:
+        frame.write.parquet(path := f"{folder}/{prefix}{name}")
+        return spark.read.schema(frame.schema).parquet(path)
 
     rows = saved(docs.select(F.monotonically_increasing_id().alias("id"), F.struct(*docs.columns).alias("row")), "rows")
     texts = rows.select("id", F.col("row")[text].alias("text"))
     signed = saved(_signed(texts), "signed")
+    marks = signed.select("id", "marks")
     firsts = saved(signed.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
-    banded = (signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    banded = (signed.select("id", "bands").join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
               .select("id", F.explode("bands").alias("band")))
     shared = saved(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared")
     members = saved(banded.join(shared.drop("n"), "band"), "members")
-    wanted = saved(texts.join(members.select("id").distinct(), "id", "left_semi"), "texts")
 
-    tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "tried")
-    links = saved(_verified(tried, wanted), "links")
+    def texts_of(ids: DataFrame, name: str) -> DataFrame:
+        ids = saved(ids.distinct(), f"{name}-ids")
+        return saved(texts.join(bounded_broadcast(ids), "id", "left_semi"), f"{name}-texts")
+
+    tried = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    close = saved(_close(tried, marks), "close")
+    links = saved(_verified(close, texts_of(close.select(F.explode(F.array("a", "b")).alias("id")), "close")), "links")
     groups = saved(connected_components(links), "groups")
 
     def grouped(frame: DataFrame, of: str, name: str) -> DataFrame:
         known = groups.select(F.col("id").alias(of), F.col("component").alias(name))
         return frame.join(known, of, "left").withColumn(name, F.coalesce(name, of))
 
-    placed = saved(grouped(grouped(members, "id", "group"), "first", "first_group"), "placed")
-    more = saved(_links_between_groups(placed, wanted, saved), "more")
-    if not more.isEmpty():
-        groups = saved(connected_components(links.unionByName(more)), "all-groups")
+    # A band of two texts has been compared already.
+    larger = members.join(shared.where("n > 2").select("band"), "band", "left_semi")
+    placed = saved(grouped(grouped(larger, "id", "group"), "first", "first_group"), "placed")
+    near = saved(_in_blocks(placed, marks, close_in_blocks, "band long, id long", partial(saved, prefix="near-")), "near")
+    if not near.isEmpty():
+        left = saved(placed.join(near.distinct(), ["band", "id"], "left_semi"), "left")
+        more = _in_blocks(left, texts_of(left.select("id"), "left"), similar_in_blocks, "a long, b long",
+                          partial(saved, prefix="left-"))
+        groups = saved(connected_components(links.unionByName(saved(more, "more"))), "all-groups")
 
     classes = saved(grouped(firsts, "first", "class").select("digest", "class"), "classes")
     found = saved(signed.select("id", "digest").join(classes, "digest").select("id", "class"), "found")
