@@ -9,6 +9,8 @@ input folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -389,6 +391,84 @@ def end_to_end_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return refresh.end_to_end_refresh(spark, t, wh, f"{root}/work")
 
 
+# --- views, periods and corrections ---------------------------------------------------
+
+# The number that each report view is summed up by.
+VIEW_TOTALS = {
+    "hourly_inventory_delta": "inbound_volume", "asset_trajectories": "was_system_rebalanced",
+    "network_scorecard": "total_monthly_ridership", "loss_by_hour": "total_hourly_revenue_loss",
+    "station_archetypes": "total_bikes_gained", "loss_by_weather": "total_weather_revenue_loss",
+}
+
+
+def live_report_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the report views show before and after a load, registered once."""
+    from dockflow.plans import load, views
+
+    t = _tables(spark, tables_dir)
+    wh, root = _fresh_warehouse(spark, t, "views")
+    views.register_views(spark, wh)
+
+    def shown(when: str) -> DataFrame:
+        read = " UNION ALL ".join(f"SELECT '{view}' AS view_name, count(*) AS rows_{when}, "
+                                  f"CAST(sum({total}) AS DECIMAL(24,2)) AS total_{when} FROM {view}"
+                                  for view, total in VIEW_TOTALS.items())
+        spark.sql(read).write.parquet(f"{root}/shown-{when}")
+        return spark.read.parquet(f"{root}/shown-{when}")
+
+    before = shown("before")
+    load.load_trip_ledgers(spark, wh, t.ride_ledger, t.ledger_files, f"{root}/runs")
+    return before.join(shown("after"), "view_name").select("view_name", "rows_before", "rows_after", "total_before", "total_after")
+
+
+def find_trips_by_period(spark: SparkSession, tables_dir: str, since: dt.datetime = dt.datetime(2024, 7, 1),
+                         until: dt.datetime = dt.datetime(2024, 8, 1)) -> DataFrame:
+    """The stored trips that start in a period, from a warehouse that keeps trips by month."""
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+
+    wh = Warehouse(spark, f"{run_folder(spark, 'period')}/warehouse")
+    wh.append_trips(_tables(spark, tables_dir).trips.withColumn("loaded_from", F.lit(None).cast("string")))
+    return wh.trips_between(since, until)
+
+
+def trip_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed corrections that the load leaves out because their trips are stored already."""
+    from dockflow.plans import load
+
+    _, wh, result = _load(spark, tables_dir, "conflicts")
+    return load.trip_conflicts(result.gated, wh.trips())
+
+
+def station_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When did stations open, move, change or retire?"""
+    from dockflow.sources import station_feed
+
+    return station_feed.station_history(_tables(spark, tables_dir).station_feed)
+
+
+def refresh_station_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station dimension, placeholders included, brought up to date with the newest feed."""
+    from dockflow.plans import load
+    from dockflow.plans import stations as station_plans
+    from dockflow.plans.warehouse import Warehouse
+    from dockflow.session import run_folder
+    from dockflow.sources import station_feed
+
+    t = _tables(spark, tables_dir)
+    root = run_folder(spark, "refresh-stations")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.replace_stations(t.stations)
+    load.recover_ghost_stations(spark, wh, _conformed(t, "start_station_id", "end_station_id"), f"{root}/staged-ghosts")
+    return station_plans.refresh_station_dimension(wh, station_feed.newest_station_baseline(t.station_feed))
+
+
+def weather_effect_on_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Does rain change how much people ride, and how far stations drift out of balance?"""
+    t = _tables(spark, tables_dir)
+    return reports.weather_effect_on_flow(t.trips, flows.hourly_inventory_delta(t.trips), t.weather_hourly)
+
+
 # --- further questions --------------------------------------------------------------
 
 def truck_moves_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:

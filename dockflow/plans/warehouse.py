@@ -7,6 +7,7 @@ Layout under ``root``:
                                 ``loaded_from`` names the ledger that brought a
                                 trip (NULL for trips stored before any load)
   stations/                     station dimension, ghosts appended
+  stations_pending/             the next station dimension, while it is put in place
   weather/year=<y>/             hourly weather, one partition per year, so a
                                 year can be replaced in one write
   forecasts/                    scenario forecasts, replaced whole
@@ -18,6 +19,8 @@ Layout under ``root``:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,6 +92,13 @@ class Warehouse:
         since = F.lit(f"{first}-01").cast("timestamp_ntz")
         return stored.unionByName(self.archive.where((F.col("start_time") >= since) & (F.col("start_time") < after)))
 
+    def trips_between(self, since: dt.datetime, until: dt.datetime) -> DataFrame:
+        """Trips that start at or after ``since`` and before ``until`` (wall clock); other months are not read."""
+        start = F.col("start_time")
+        last = max(since, until - dt.timedelta(microseconds=1))
+        return self.trips_of_months(f"{since:%Y-%m}", f"{last:%Y-%m}").where(
+            (start >= F.lit(since.isoformat()).cast("timestamp_ntz")) & (start < F.lit(until.isoformat()).cast("timestamp_ntz")))
+
     def stations(self) -> DataFrame:
         return self._read("stations", schemas.STATIONS)
 
@@ -128,6 +138,18 @@ class Warehouse:
                 writer = writer.partitionBy(partition_by)
             writer.parquet(self.path(name))
 
+    def ensure_files(self, name: str, schema: T.StructType) -> None:
+        """Make sure the table's folder holds a file, from which SQL can read the columns.
+
+        Without one, an empty file is added where rows without a partition value go.
+        """
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            parts = {"trips": "start_month", "weather": "year"}
+            part = f"/{parts[name]}=__HIVE_DEFAULT_PARTITION__" if name in parts else ""
+            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name) + part)
+
     def ensure_stations(self) -> None:
         """Create an empty station table if there is none, so appends have a target."""
         if not self.exists("stations"):
@@ -136,6 +158,22 @@ class Warehouse:
     def replace_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("overwrite").parquet(self.path("stations"))
 
+    def swap_stations(self, rows: DataFrame) -> None:
+        """Replace the station table by rows that may depend on it; a stop at any point loses no station.
+
+        The new rows are written beside the table first.  Until the table holds
+        them too they are pending, and :meth:`finish_swap` puts them in place.
+        """
+        schemas.conform_to(rows, schemas.STATIONS).write.mode("overwrite").parquet(self.path("stations_pending"))
+        self.finish_swap()
+
+    def finish_swap(self) -> None:
+        """Complete a replacement of the station table that stopped midway, if there is one."""
+        pending = self._read("stations_pending", schemas.STATIONS)
+        if not pending.isEmpty():
+            self.replace_stations(pending)
+            self.spark.createDataFrame([], schemas.STATIONS).write.mode("overwrite").parquet(self.path("stations_pending"))
+
     def replace_weather_year(self, rows: DataFrame, year: int) -> None:
         """Replace the whole ``year`` partition in one write; other years are untouched."""
         (schemas.conform_to(rows, schemas.WEATHER).write.mode("overwrite")
