@@ -1,7 +1,7 @@
 """The main text of web pages by two passes over their blocks.
 
 First each block of text is judged by itself: blocks in menus, forms, adverts
-and the like, and blocks made of links, are boilerplate; long blocks with many
+and the like, and blocks made of links outside an article element, are boilerplate; long blocks with many
 function words are text.  Short blocks, and those without function words such as
 tables, tell too little, so in the second pass each takes the label of the
 nearest decided block around it.
@@ -46,14 +46,16 @@ tfoot th thead title tr ul
 OUTSIDE = frozenset("""
 aside button dialog footer form head header menu nav noscript option select
 """.split())
-# Names in class, id or role attributes that mark such content, or the layout around it.
+NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+# Names in such attributes that mark such content, or the layout around it.
 MARKED = re.compile(
-    r"""\s(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|"""
+    r"""(?<![a-z])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|"""
     r"""notice|popup|modal|newsletter|subscribe|comments?|disqus|replies|sidebar|widget|menu|nav\w*|breadcrumbs?|"""
     r"""pagination|footer|masthead|share|social|related|search)(?![a-z])""", re.I)
+# A tag that never ends takes the rest of the page, as in browsers; so each character is looked at once.
 PARTS = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|svg|iframe|textarea|object)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>|([^<]+|<)""", re.I | re.S)
+    r"""|<(/?)([a-z][a-z0-9]*)((?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)|([^<]+|<)""", re.I | re.S)
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Pages may leave out some end tags.  By start tag: the open elements that it ends, and those that it doesn't look past.
 CELLS = ("table", "caption", "td", "th")
@@ -156,6 +158,7 @@ class Block:
     linked: int
     outside: bool
     heading: bool
+    in_article: bool
 
 
 def blocks_of(page: str) -> tuple[list[Block], list[Marked]]:
@@ -171,7 +174,8 @@ def blocks_of(page: str) -> tuple[list[Block], list[Marked]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, linked, bool(around.outside), heading))
+            in_article = bool(around.places.get("article") or around.places.get("main"))
+            blocks.append(Block(text, linked, bool(around.outside), heading, in_article))
         parts.clear()
         linked = 0
 
@@ -206,13 +210,14 @@ def blocks_of(page: str) -> tuple[list[Block], list[Marked]]:
             apart |= name != "h1" and not around.marked
             for _, element in around.marked:
                 element.main = True
-        if name in OUTSIDE:
+        outside = name in OUTSIDE and not (name == "header" and around.places.get("article"))
+        if outside:
             close()
-        elif name not in ("html", "body", "main", "article") and MARKED.search(part[4]):
+        elif name not in ("html", "body", "main", "article") and any(map(MARKED.search, NAMING.findall(part[4]))):
             close()
             marked.append(Marked(len(blocks)))
             around.marked.append((len(around.names), marked[-1]))
-        around.start(name, name in OUTSIDE)
+        around.start(name, outside)
     close()
     around.end(0, len(blocks))
     for element in marked:
@@ -221,8 +226,11 @@ def blocks_of(page: str) -> tuple[list[Block], list[Marked]]:
 
 
 def _judge(block: Block, rules: BlockRules) -> bool | None:
-    """Whether a block is text, as far as it tells by itself."""
-    if block.outside or block.linked > rules.max_links * len(block.text):
+    """Whether a block is text, as far as it tells by itself.
+
+    Links mark menus only outside the article: inside, they are its sources.
+    """
+    if block.outside or block.linked > rules.max_links * len(block.text) and not block.in_article:
         return False
     if len(block.text) < rules.short:
         return None
@@ -256,7 +264,7 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
 
     An undecided block is text if the nearest decided block before or after it
     is text and not farther than the other; headings look only at what
-    follows.  A page without any decided text keeps its undecided blocks.
+    follows, and blocks inside and outside article elements only at their own kind.  A page without any decided text keeps its undecided blocks.
     """
     blocks, marked = blocks_of(page or "")
     labels = [_judge(b, rules) for b in blocks]
@@ -266,12 +274,12 @@ def main_text(page: str | None, rules: BlockRules = BlockRules()) -> str:
     away = len(blocks) + 1
 
     def nearest(order: range) -> list[tuple[int, bool]]:
-        found, distance, label = [(away, False)] * len(blocks), away, False
-        for i in order:
-            distance += 1
+        found, decided = [(away, False)] * len(blocks), {True: (-away, False), False: (-away, False)}
+        for place, i in enumerate(order):
+            side = blocks[i].in_article
             if labels[i] is not None and not blocks[i].outside:
-                distance, label = 0, labels[i]
-            found[i] = (distance, label)
+                decided[side] = place, labels[i]
+            found[i] = place - decided[side][0], decided[side][1]
         return found
 
     before, after = nearest(range(len(blocks))), nearest(range(len(blocks) - 1, -1, -1))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
+import secrets
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,9 +23,17 @@ def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+@functools.cache
+def _own_key() -> str:
+    return secrets.token_hex(32)
+
+
 def pseudonym_key() -> str:
-    """The secret behind the pseudonyms, from PSEUDONYM_KEY; corpora share pseudonyms if they share it."""
-    return os.environ.get("PSEUDONYM_KEY", "unset")
+    """The secret behind the pseudonyms, from PSEUDONYM_KEY; corpora share pseudonyms if they share it.
+
+    Without it each run draws its own, which nobody can know afterwards.
+    """
+    return os.environ.get("PSEUDONYM_KEY") or _own_key()
 
 
 def fold(key: Column, folds: int) -> Column:

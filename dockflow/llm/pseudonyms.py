@@ -20,8 +20,18 @@ from dockflow.llm.quality_rules import let
 ROUNDS = 10
 FIRST_DAY, DAYS_SIDE = "1900-01-01", 256  # dates are permuted among 256 * 256 days, to 2079-06-05
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}"
-SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])"
+# Possessive parts never look back, so an address of any length takes neither stack nor time; its last part starts with letters.
+EMAIL = (r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
+         r"(?<=\.\p{L}{2}[\p{L}\p{N}-]{0,61})")
+SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-z])"
+# Access keys of common services: AKIA or ASIA, ghp_ and its like, sk-, xoxb- and its like.
+KEY_START = r"(?:AKIA|ASIA|gh[a-z]_|sk-|xox[a-z]-)"
+ACCESS_KEY = rf"(?<![0-9A-Za-z]){KEY_START}[0-9A-Za-z_-]{{16,}}+"
+IPV6 = (r"(?<![0-9A-Za-z:])(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+        r"|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![0-9A-Za-z:])")
+IBAN = r"(?<![0-9A-Za-z])[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])"
+# Numbers with a leading 0, as in German and French texts, and Spanish ones in groups of 3, 2, 2 and 2 digits.
+NATIONAL = (r"(?<![\d.,+/-])(?:0\d(?<pair>[ .-])\d{2}(?:\k<pair>\d{2}){3}|0\d{2,4}[ /-]\d{5,8}|[6-9]\d{2}(?: \d{2}){3})(?![.,]?\d)")
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_FIRST = r"(?<![\d.])\d{2}\.\d{2}\.\d{4}(?!\.?\d)"
@@ -33,7 +43,7 @@ PHONE = (r"(?<![\d+])\+\d{1,3}[ .-]?\(\d{1,4}\) ?\d{2,4}[ .-]?\d{3,4}(?!\d)"
          r"|(?<![\d(+])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)")
 CARD = r"(?<!\d)(?:\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)"
 # The lookahead spares most letters the trial of every kind.
-NUMBER = rf"(?=[0-9A-Fa-f+(])(?:{'|'.join([SECRET, ADDRESS, ISO_DATE, DAY_FIRST, MONTH_FIRST, SOCIAL, CARD, PHONE])})"
+NUMBER = rf"(?=[0-9A-Za-f+(])(?:{'|'.join([SECRET, IBAN, IPV6, ADDRESS, ISO_DATE, DAY_FIRST, MONTH_FIRST, SOCIAL, CARD, PHONE, NATIONAL])})"
 
 
 def permuted(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
@@ -102,8 +112,8 @@ def card_pseudonym(card: Column, key: str) -> Column:
 
 
 def phone_pseudonym(phone: Column, key: str) -> Column:
-    """The same country code and shape with other digits."""
-    country = F.regexp_extract(phone, r"^\+\d{1,3}(?=[ .(-])", 0)
+    """The same country code or leading 0 and the same shape with other digits."""
+    country = F.regexp_extract(phone, r"^(?:\+\d{1,3}(?=[ .(-])|0)", 0)
     return let(F.substring(phone, F.length(country) + 1, F.length(phone)), lambda own: F.concat(
         country, _refilled(own, permuted_digits(_digits(own), key))))
 
@@ -155,15 +165,53 @@ def email_pseudonym(email: Column, key: str) -> Column:
     return F.concat(letters, F.lit("@"), F.substring_index(email, "@", -1))
 
 
+def _hex_digits(secret: Column, length: Column, key: str) -> Column:
+    """As many hexadecimal digits as asked, which stand for the secret."""
+    def digest(part: Column) -> Column:
+        return F.sha2(F.concat_ws("|", F.lit(key), part, F.lower(secret)).cast("binary"), 256)
+
+    return _part(F.array_join(F.transform(F.sequence(F.lit(1), F.ceil(length / 64).cast("int")), digest), ""), F.lit(1), length)
+
+
 def secret_pseudonym(secret: Column, key: str) -> Column:
     """As many hexadecimal digits in the same case."""
-    def digest(half: str) -> Column:
-        return F.sha2(F.concat_ws("|", F.lit(key), F.lit(half), F.lower(secret)).cast("binary"), 256)
-
-    found = _part(F.concat(digest("1"), digest("2")), F.lit(1), F.length(secret))
+    found = _hex_digits(secret, F.length(secret), key)
     return F.when(secret.rlike("[a-f]"), found).otherwise(F.upper(found))
 
 
+def access_key_pseudonym(value: Column, key: str) -> Column:
+    """The same start, which names the service, with other characters after it."""
+    start = F.regexp_extract(value, f"^{KEY_START}", 0)
+    return F.concat(start, _hex_digits(value, F.length(value) - F.length(start), key))
+
+
+def ipv6_pseudonym(address: Column, key: str) -> Column:
+    """An address of the same shape with other digits."""
+    return let(_hex_digits(address, F.length(address), key), lambda digits: F.array_join(
+        F.zip_with(F.split(address, ""), F.split(digits, ""), lambda old, new: F.when(old == ":", old).otherwise(new)), ""))
+
+
+def iban_pseudonym(iban: Column, key: str) -> Column:
+    """Another valid account number of the same country and shape; numbers that fail the check stay."""
+    def remainder(account: Column) -> Column:
+        # Letters count as 10 to 35; the country and check digits come last.
+        turned = F.split(F.concat(_part(account, F.lit(5), F.length(account)), _part(account, 1, 4)), "")
+        return F.aggregate(turned, F.lit(0), lambda rest, c: let(F.ascii(c), lambda code: F.when(
+            code == 0, rest).when(code < 58, (rest * 10 + code - 48) % 97).otherwise((rest * 100 + code - 55) % 97)))
+
+    def moved(account: Column) -> Column:
+        own = _part(account, F.lit(5), F.length(account))
+        digits = _digits(own)
+        other = F.when(F.length(digits) > 1, _refilled(own, permuted_digits(digits, key))).otherwise(own)
+        return let(F.concat(_part(account, 1, 2), F.lit("00"), other), lambda open_: F.concat(
+            _part(account, 1, 2), F.lpad((98 - remainder(open_)).cast("string"), 2, "0"), _part(open_, F.lit(5), F.length(open_))))
+
+    def spaced(account: Column) -> Column:
+        return F.when(F.contains(iban, F.lit(" ")), F.rtrim(F.regexp_replace(account, "(.{4})", "$1 "))).otherwise(account)
+
+    return let(F.replace(iban, F.lit(" ")), lambda account: F.when(remainder(account) == 1, spaced(moved(account))).otherwise(iban))
+
+
 def number_pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one match of ``NUMBER``, by its kind."""
     def whole(pattern: str) -> Column:
@@ -171,6 +219,8 @@ def number_pseudonym(value: Column, key: str) -> Column:
 
     return (F.when(whole(CARD), card_pseudonym(value, key))
             .when(whole(SECRET), secret_pseudonym(value, key))
+            .when(whole(IBAN), iban_pseudonym(value, key))
+            .when(whole(IPV6), ipv6_pseudonym(value, key))
             .when(whole(ADDRESS), address_pseudonym(value, key))
             .when(whole(ISO_DATE), date_pseudonym(value, "yyyy-MM-dd", key))
             .when(whole(DAY_FIRST), date_pseudonym(value, "dd.MM.yyyy", key))
@@ -190,7 +240,8 @@ def _replaced(text: Column, pattern: str, sign: str, pseudonym: Callable[[Column
 def pseudonymised(text: Column, key: str) -> Column:
     """``text`` with every piece of personal data replaced; NULL stays NULL, and texts without any stay as they are."""
     mailed = _replaced(text, EMAIL, "@", lambda v: email_pseudonym(v, key))
-    return let(mailed, lambda t: _replaced(t, NUMBER, "[0-9]", lambda v: number_pseudonym(v, key)))
+    keyless = let(mailed, lambda t: _replaced(t, ACCESS_KEY, KEY_START, lambda v: access_key_pseudonym(v, key)))
+    return let(keyless, lambda t: _replaced(t, NUMBER, "[0-9]", lambda v: number_pseudonym(v, key)))
 
 
 def hide_personal_data(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

@@ -6,6 +6,7 @@ import collections
 import math
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -205,3 +206,18 @@ def test_pipeline_keeps_columns_and_packs_what_is_left(spark, data_root, dataset
     packed = corpus_pipeline.run(spark, tables)
     assert 0 < packed.select("doc_id").distinct().count() < spark.read.parquet(f"{tables}/documents.parquet").count()
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0] <= 4096
+
+
+def test_links_and_titles_inside_an_article_are_kept():
+    link = '<a href="x">a long name of another article that this one cites</a>'
+    page = (f"<nav>{link}</nav><article><header><h1>The title</h1></header><p>{ARTICLE}</p><p>See {link} too.</p>"
+            f"<ul><li>{link}</li></ul></article><ul><li>{link}</li></ul>")
+    name = "a long name of another article that this one cites"
+    assert html_text.main_text(page) == f"The title\n\n{ARTICLE}\n\nSee {name} too.\n\n{name}"
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '", '<p class="ad ', "<p class=x ", "</p", "<!", "<script ", "&", "<a href='>'"])
+def test_long_broken_pages_take_linear_time(broken):
+    started = time.monotonic()
+    assert html_text.main_text(f"<p>{ARTICLE}</p>" + broken * (1_000_000 // len(broken))).startswith(ARTICLE)
+    assert time.monotonic() - started < 20
