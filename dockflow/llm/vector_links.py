@@ -75,8 +75,9 @@ def link_vectors(rows: DataFrame, min_cosine: float = 0.95, key: str = "vec_id",
 
     ``n_links`` counts the other vectors with at least that cosine, and
     ``component_id`` is the smallest key that links lead to, the row's own
-    included.  Vectors without a direction have no links.  ``key`` must be a
-    unique whole number.
+    included.  Vectors without a direction have no links.  ``key`` is a whole
+    number.  Rows that repeat a key count as further vectors, and each of them
+    gets the most links and the smallest component among them.
     """
     spark, folder = rows.sparkSession, run_folder(rows.sparkSession, "vector-links")
 
@@ -137,7 +138,8 @@ def link_vectors(rows: DataFrame, min_cosine: float = 0.95, key: str = "vec_id",
     linked = found.groupBy("id").agg(F.sum("linked").alias("linked"))
     described = saved(distinct.join(linked, "id").join(groups, "id", "left").select(
         "vector", (F.col("linked") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")), "described")
-    placed = valid.join(described, "vector").select("id", "n_links", "component")
+    placed = valid.join(described, "vector").groupBy("id").agg(
+        F.max("n_links").alias("n_links"), F.min("component").alias("component"))
     return rows.select("id").join(placed, "id", "left").select(
         F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "id").alias("component_id"))

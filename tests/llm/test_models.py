@@ -221,3 +221,13 @@ def test_long_broken_pages_take_linear_time(broken):
     started = time.monotonic()
     assert html_text.main_text(f"<p>{ARTICLE}</p>" + broken * (1_000_000 // len(broken))).startswith(ARTICLE)
     assert time.monotonic() - started < 20
+
+
+def test_vector_links_of_repeated_keys_and_of_none(spark):
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, None), (3, None), (None, [0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_links.link_vectors(vectors).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0) for r in found if r.vec_id) == [
+        (1, 2, 1), (1, 2, 1), (1, 2, 1), (2, 1, 2), (3, 0, 3), (3, 0, 3)]
+    assert len(found) == len(rows)
+    assert vector_links.link_vectors(vectors.limit(0)).count() == 0
