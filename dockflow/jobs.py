@@ -481,3 +481,59 @@ def demand_variance_by_calendar(spark: SparkSession, tables_dir: str) -> DataFra
     from dockflow.operators import insights
 
     return insights.demand_variance_by_calendar(flows.hourly_inventory_delta(_tables(spark, tables_dir).trips))
+
+
+# --- stock, faults and periods --------------------------------------------------------
+
+def find_stockouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When did stations stand empty or full?"""
+    from dockflow.operators import occupancy
+
+    t = _tables(spark, tables_dir)
+    return occupancy.stockouts(t.trips, t.stations)
+
+
+def plan_station_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bikes and docks does each station need for a day?"""
+    from dockflow.operators import occupancy
+
+    t = _tables(spark, tables_dir)
+    return occupancy.station_stock(t.trips, t.stations)
+
+
+def group_station_rhythms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stations drain and fill at the same hours of the day?"""
+    from dockflow.operators import occupancy
+
+    return occupancy.station_rhythms(_delta(spark, _tables(spark, tables_dir)))
+
+
+def find_faulty_equipment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stations and bikes have more failed trips than their traffic explains?"""
+    from dockflow.operators import faults
+
+    return faults.faulty_equipment(_gated(_tables(spark, tables_dir)))
+
+
+def duration_profiles_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How do trip durations shift over quarters and years?  Answered from stored summaries of the ledgers."""
+    from dockflow.plans import summaries
+    from dockflow.session import run_folder
+
+    t = _tables(spark, tables_dir)
+    stored = summaries.add_summaries(spark, f"{run_folder(spark, 'summaries')}/durations", t.ride_ledger, t.ledger_files)
+    return summaries.duration_profiles_by_period(stored, t.ledger_files)
+
+
+# Ledgers with this in their path are copies that should not have landed.
+WITHDRAWN_PATH = "/archive/"
+
+
+def withdraw_ledgers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips that archived ledgers had brought, after these ledgers were taken back, and who supplies them now."""
+    from dockflow.plans import withdraw
+    from dockflow.session import run_folder
+
+    t, wh, result = _load(spark, tables_dir, "withdraw")
+    archived = result.pending.where(F.contains("ledger", F.lit(WITHDRAWN_PATH)))
+    return withdraw.withdraw_ledgers(spark, wh, result.gated, result.ghosts, archived, f"{run_folder(spark, 'withdraw')}/staged")

@@ -6,6 +6,8 @@ Layout under ``root``:
                                 a question about a few months reads only those;
                                 ``loaded_from`` names the ledger that brought a
                                 trip (NULL for trips stored before any load)
+  trips_pending/                the next content of some months, while it is put in place
+  withdrawn_ledgers/            ledgers that were taken back and are not loaded again
   stations/                     station dimension, ghosts appended
   stations_pending/             the next station dimension, while it is put in place
   weather/year=<y>/             hourly weather, one partition per year, so a
@@ -37,6 +39,7 @@ PROGRESS = T.StructType([
     T.StructField("finished_at", T.TimestampNTZType()),
     T.StructField("run_id", T.StringType()),
 ])
+WITHDRAWN = T.StructType([T.StructField("ledger", T.StringType())])
 TOTALS = T.StructType([T.StructField("run_id", T.StringType())] + [
     T.StructField(name, T.LongType()) for name in
     ("raw_rows", "dropped_rows", "clean_rows", "quarantined_rows", "inserted_rows", "ghost_stations")])
@@ -79,6 +82,10 @@ class Warehouse:
             return stored
         return stored.unionByName(self.archive.withColumn("loaded_from", F.lit(None).cast("string")))
 
+    def own_trips(self) -> DataFrame:
+        """The trips that the warehouse itself keeps, without the archive, with ``loaded_from`` and ``start_month``."""
+        return self._read("trips", TRIPS_STORED)
+
     def trips(self) -> DataFrame:
         return self.trips_with_source().drop("loaded_from")
 
@@ -111,6 +118,9 @@ class Warehouse:
     def load_progress(self) -> DataFrame:
         return self._read("load_progress", PROGRESS)
 
+    def withdrawn_ledgers(self) -> DataFrame:
+        return self._read("withdrawn_ledgers", WITHDRAWN)
+
     def load_totals(self) -> DataFrame:
         return self._read("load_totals", TOTALS)
 
@@ -122,11 +132,43 @@ class Warehouse:
         Range partitioning on (month, trip_id) splits a large month over many
         tasks and keeps small ones together, which bounds the number of files.
         """
-        month = F.substring(F.col("start_time").cast("string"), 1, 7)
-        (rows.select(*schemas.TRIP_COLUMNS, "loaded_from", month.alias("start_month"))
-         .repartitionByRange("start_month", "trip_id")
+        (self._by_month(rows).repartitionByRange("start_month", "trip_id")
          .write.mode("append").partitionBy("start_month").parquet(self.path("trips")))
 
+    @staticmethod
+    def _by_month(rows: DataFrame) -> DataFrame:
+        month = F.substring(F.col("start_time").cast("string"), 1, 7)
+        return rows.select(*schemas.TRIP_COLUMNS, "loaded_from", month.alias("start_month"))
+
+    def replace_trips(self, old: DataFrame, new: DataFrame) -> None:
+        """Take the trips of ``old`` (``trip_id``, ``start_month``) out and put ``new`` ones in; other months are not read.
+
+        The months' next content is written beside the table first, as for
+        stations.  After a stop, :meth:`finish_months` puts it in place; months
+        that lose all their trips are emptied last.
+        """
+        new = self._by_month(new)
+        months = {r["start_month"] for r in old.select("start_month").union(new.select("start_month")).distinct().collect()}
+        if not months:
+            return
+        touched = F.col("start_month").isin([m for m in months if m is not None])
+        touched = touched | F.col("start_month").isNull() if None in months else touched
+        kept = self.own_trips().where(touched).join(old.select("trip_id"), "trip_id", "left_anti")
+        kept.unionByName(new).write.mode("overwrite").parquet(self.path("trips_pending"))
+        filled = {r["start_month"] for r in self._read("trips_pending", TRIPS_STORED).select("start_month").distinct().collect()}
+        self.finish_months()
+        for month in months - filled:
+            folder = f"{self.path('trips')}/start_month={month or '__HIVE_DEFAULT_PARTITION__'}"
+            self.own_trips().drop("start_month").limit(0).write.mode("overwrite").parquet(folder)
+
+    def finish_months(self) -> None:
+        """Complete a replacement of trips that stopped midway, if there is one."""
+        pending = self._read("trips_pending", TRIPS_STORED)
+        if not pending.isEmpty():
+            (pending.repartitionByRange("start_month", "trip_id").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("start_month").parquet(self.path("trips")))
+            self.spark.createDataFrame([], TRIPS_STORED).write.mode("overwrite").parquet(self.path("trips_pending"))
+
     def append_stations(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, schemas.STATIONS).write.mode("append").parquet(self.path("stations"))
 
@@ -185,6 +227,11 @@ class Warehouse:
     def record_progress(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, PROGRESS).write.mode("append").parquet(self.path("load_progress"))
 
+    def record_withdrawn(self, ledgers: DataFrame) -> None:
+        """Remember ledgers that were taken back; those already recorded are not repeated."""
+        new = schemas.conform_to(ledgers, WITHDRAWN).distinct().join(self.withdrawn_ledgers(), "ledger", "left_anti")
+        new.write.mode("append").parquet(self.path("withdrawn_ledgers"))
+
     def record_totals(self, rows: DataFrame) -> None:
         schemas.conform_to(rows, TOTALS).write.mode("append").parquet(self.path("load_totals"))
 
