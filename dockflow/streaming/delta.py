@@ -51,6 +51,11 @@ BASE_SCHEMA = ("station_id INT, demand_hour TIMESTAMP_NTZ, unmatched_side INT, i
                "outbound_volume BIGINT, upto BIGINT")
 
 
+def start_delta_log(trips: DataFrame, log_path: str) -> None:
+    """Begin a log with the counts of trips that are stored elsewhere, such as a warehouse's archive."""
+    partial_counts(trips).write.mode("errorifexists").parquet(f"{log_path}_base/upto=-1")
+
+
 def _partition_values(spark: SparkSession, path: str, column: str, schema: str) -> list[int]:
     """Values of ``column`` among the folder's partitions, from the file listing alone."""
     try:

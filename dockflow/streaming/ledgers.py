@@ -28,10 +28,17 @@ RIDE_LEDGER_SCHEMA = (
 
 def stream_trip_ledgers(spark: SparkSession, wh: Warehouse, landing_dir: str, ledger_files: DataFrame,
                         checkpoint: str, run_root: str, available_now: bool = True,
-                        files_per_batch: int = 1) -> StreamingQuery:
-    """Start the ledger stream; with ``available_now`` it stops once every landed file is loaded."""
-    source = (spark.readStream.schema(RIDE_LEDGER_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", ANY_AGE).parquet(landing_dir))
+                        files_per_batch: int | None = None) -> StreamingQuery:
+    """Start the ledger stream; with ``available_now`` it stops once every landed file is loaded.
+
+    A batch takes all files that have landed since the last one, or the oldest
+    ``files_per_batch`` of them.  Ledgers of one batch compete for a trip by
+    landing time, as in a batch load; between batches the earlier one wins.
+    """
+    source = spark.readStream.schema(RIDE_LEDGER_SCHEMA).option("maxFileAge", ANY_AGE)
+    if files_per_batch is not None:
+        source = source.option("maxFilesPerTrigger", files_per_batch)
+    source = source.parquet(landing_dir)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         wh.ensure_table("load_progress", PROGRESS)

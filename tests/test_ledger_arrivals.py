@@ -52,6 +52,16 @@ def test_stream_takes_all_files_of_a_ledger_whatever_their_date(spark, tmp_path)
     assert _stored(wh) == list(range(50))
 
 
+def test_one_old_id_does_not_bring_all_stored_trips_into_a_load(spark):
+    stored = spark.range(0, 10_000_000, 1000).withColumnRenamed("id", "trip_id")
+    wanted = spark.createDataFrame([(5,), (9_000_000,), (9_999_000,), (None,)], "trip_id long")
+    near = load.stored_near(stored, wanted)
+    assert {r.trip_id for r in near.join(wanted, "trip_id", "left_semi").collect()} == {9_000_000, 9_999_000}
+    assert near.count() < 200
+    assert "Exchange hashpartitioning(trip_id" not in near._jdf.queryExecution().executedPlan().toString()
+    assert load.stored_near(stored, wanted.limit(0)).count() == 0
+
+
 def test_restart_after_the_insert_stores_no_trip_twice(spark, tmp_path, monkeypatch):
     wh = Warehouse(spark, run_folder(spark, "restart")).create_star_schema()
     with monkeypatch.context() as stopped:
