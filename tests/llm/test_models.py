@@ -223,6 +223,16 @@ def test_long_broken_pages_take_linear_time(broken):
     assert time.monotonic() - started < 20
 
 
+def test_vectors_are_stored_once_however_many_blocks_they_are_compared_with(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(vector_links, "BLOCK", 20)
+    monkeypatch.setattr(vector_links, "run_folder", lambda *_: str(tmp_path))
+    vectors = np.random.default_rng(4).normal(size=(300, 4)).tolist()
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    assert vector_links.link_vectors(rows).count() == 300
+    blocks = spark.read.parquet(f"{tmp_path}/blocks").select((F.octet_length("ids") / 8).alias("n")).collect()
+    assert len(blocks) >= 15 and sum(b.n for b in blocks) == 300
+
+
 def test_vector_links_of_repeated_keys_and_of_none(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, None), (3, None), (None, [0.0, 1.0])]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
