@@ -6,7 +6,10 @@ import functools
 import hashlib
 import os
 import secrets
+import zlib
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -70,11 +73,32 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def packed_sequences(docs: DataFrame, context: int = 4096, end_id: int = 1) -> DataFrame:
+    """Training sequences of at most ``context`` token ids, filled with the pieces of all documents.
+
+    The ids have the narrowest type for the vocabulary, as training files usually do; it halves what is moved.
+    """
+    vocabulary = tokenizer_path("word_bpe_49k.json")
+    pieces = word_bpe.token_pieces(docs, vocabulary, end_id, context, id_type=word_bpe.narrowest_ids(vocabulary))
+    return packing.fill_sequences(packing.pack(pieces, "length", context))
+
+
 def packed_pieces(docs: DataFrame, context: int = 4096, end_id: int = 1) -> DataFrame:
-    """Where each piece of each document goes when training sequences of ``context`` tokens are filled."""
-    pieces = word_bpe.token_pieces(docs, tokenizer_path("word_bpe_49k.json"), end_id, context)
-    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack(described, "length", context)
+    """Where each piece of each document is in the training sequences, with the checksum of the ids found there."""
+    kind = word_bpe.narrowest_ids(tokenizer_path("word_bpe_49k.json"))
+
+    @F.pandas_udf("long")
+    def checksum(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda ids: zlib.crc32(np.frombuffer(ids, kind).astype(word_bpe.ID)))
+
+    def found(piece: Column) -> Column:
+        at, size = (piece[c].cast("int") * kind.itemsize for c in ("offset", "length"))
+        return F.struct(*(piece[c].alias(c) for c in ("doc_id", "piece", "start", "length", "offset")),
+                        F.substring("ids", at + 1, size).alias("ids"))
+
+    pieces = packed_sequences(docs, context, end_id).select("sequence_id", F.explode(F.transform("pieces", found)).alias("at"))
+    return pieces.select("at.doc_id", "at.piece", "at.start", "at.length", checksum("at.ids").alias("ids_crc32"),
+                         "sequence_id", "at.offset")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

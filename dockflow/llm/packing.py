@@ -4,6 +4,8 @@ In the first round every task packs its own items, largest first, each into
 the fullest bin that still takes it.  Bins that are nearly full are done.  The
 others become items of the next round, in fewer tasks, until one task has seen
 all that were left or a round no longer saves a bin.
+
+With their places known, the pieces' tokens are joined into the sequences.
 """
 
 from __future__ import annotations
@@ -92,3 +94,16 @@ def pack(items: DataFrame, size: str, capacity: int, slack: float = 0.005) -> Da
             "_item", F.coalesce("bin", "sequence_id").alias("sequence_id"),
             (F.col("offset") + F.coalesce("place", F.lit(0))).alias("offset"))
     return stored.join(placed, "_item").drop("_item")
+
+
+def fill_sequences(placed: DataFrame, ids: str = "ids") -> DataFrame:
+    """The packed sequences themselves: ``sequence_id``, ``ids`` and ``pieces``.
+
+    ``ids`` (binary) holds the ids of the sequence's pieces one after another, by
+    their ``offset``; ``pieces`` describes them in that order by the other columns.
+    """
+    others = [c for c in placed.columns if c not in (ids, "sequence_id", "offset")]
+    members = F.array_sort(F.collect_list(F.struct("offset", *others, F.col(ids).alias("_ids"))))
+    joined = F.unhex(F.array_join(F.transform("members", lambda m: F.hex(m["_ids"])), ""))
+    return placed.groupBy("sequence_id").agg(members.alias("members")).select(
+        "sequence_id", joined.alias("ids"), F.transform("members", lambda m: m.dropFields("_ids")).alias("pieces"))

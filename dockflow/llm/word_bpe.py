@@ -56,15 +56,20 @@ def _encoder(tokenizer_file: str) -> Memo:
     return Memo(encode, limit=1 << 20)
 
 
+def narrowest_ids(tokenizer_file: str) -> np.dtype:
+    """The smallest little-endian type for every id of the vocabulary."""
+    return np.dtype("<u2") if Tokenizer.from_file(tokenizer_file).get_vocab_size() <= 1 << 16 else ID
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int,
-                 key: str = "doc_id", text: str = "text") -> DataFrame:
+                 key: str = "doc_id", text: str = "text", id_type: np.dtype = ID) -> DataFrame:
     """Every text's ids and ``end_id``, cut into pieces of at most ``longest`` ids.
 
     Returns ``key``, ``piece`` (from 0), ``start``, ``length`` and ``ids``
-    (little-endian 32-bit numbers).  A NULL or blank text is its end alone.
+    (numbers of ``id_type``).  A NULL or blank text is its end alone.
     """
     kind = docs.schema[key].dataType.simpleString()
-    end, step = np.array([end_id], ID).tobytes(), longest * ID.itemsize
+    end = np.array([end_id], ID).tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(tokenizer_file)
@@ -73,8 +78,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
                 rows = []
                 for name, body in frame.iloc[at:at + 1000].itertuples(index=False):
                     ids = b"".join(map(encoder.__getitem__, (body or "").encode("utf-8", "replace").split())) + end
-                    rows += [(name, i // step, i // ID.itemsize, len(part) // ID.itemsize, part)
-                             for i in range(0, len(ids), step) for part in [ids[i:i + step]]]
+                    ids = np.frombuffer(ids, ID).astype(id_type, copy=False)
+                    rows += [(name, i // longest, i, len(part), part.tobytes())
+                             for i in range(0, len(ids), longest) for part in [ids[i:i + longest]]]
                 yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids"])
 
     return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -63,6 +64,20 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
         assert all(len(part) == 4 * 4096 for _, part in own[:-1])
 
 
+def test_packed_sequences_hold_the_ids_of_their_pieces(spark):
+    docs = spark.createDataFrame([*enumerate(ODD_TEXTS), (3, "a b")], "doc_id long, text string")
+    pieces = jobs.word_bpe.token_pieces(docs, jobs.tokenizer_path("word_bpe_49k.json"), 1, 4096).collect()
+    held, read_back = [], []
+    for row in jobs.packed_sequences(docs).collect():
+        ids = np.frombuffer(row.ids, jobs.word_bpe.narrowest_ids(jobs.tokenizer_path("word_bpe_49k.json"))).astype("<u4")
+        assert len(ids) == sum(p.length for p in row.pieces) <= 4096
+        held += [(p.doc_id, p.piece, ids[p.offset:p.offset + p.length].tobytes()) for p in row.pieces]
+    assert sorted(held) == sorted((p.doc_id, p.piece, bytes(p.ids)) for p in pieces)
+    for row in jobs.packed_pieces(docs).collect():
+        read_back.append((row.doc_id, row.piece, row.ids_crc32))
+    assert sorted(read_back) == sorted((p.doc_id, p.piece, zlib.crc32(p.ids)) for p in pieces)
+
+
 def test_byte_level_ids_equal_the_library_and_decode_to_the_text(spark):
     ranks = jobs.tokenizer_path("byte_bpe_multi_50k.tiktoken")
     docs = spark.createDataFrame(list(enumerate(ODD_TEXTS)), "doc_id long, text string")
