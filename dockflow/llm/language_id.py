@@ -9,7 +9,6 @@ with the highest cosine.
 
 from __future__ import annotations
 
-import functools
 import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.llm.batches import by_length
+from dockflow.llm.memo import keep_latest
 
 DIMENSIONS = 512
 UNKNOWN = "und"
@@ -73,7 +73,7 @@ class LetterVectors:
         return total
 
 
-@functools.cache
+@keep_latest
 def _letters() -> LetterVectors:
     return LetterVectors()
 

@@ -1,7 +1,8 @@
-"""A bounded memo for work that repeats for the same word."""
+"""What workers remember between calls, within bounds."""
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 
@@ -24,3 +25,24 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
+
+
+_latest: dict[tuple, object] = {}
+
+
+def keep_latest(make: Callable) -> Callable:
+    """Like ``functools.cache``, but of all functions so marked only the result asked for last is kept.
+
+    A worker outlives its stage and serves the next ones.  It would otherwise
+    hold the models and memos of every stage so far.
+    """
+
+    @functools.wraps(make)
+    def kept(*args):
+        key = (make, *args)
+        if key not in _latest:
+            _latest.clear()
+            _latest[key] = make(*args)
+        return _latest[key]
+
+    return kept

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import json
 import re
 import unicodedata
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dockflow.llm.memo import Memo
+from dockflow.llm.memo import Memo, keep_latest
 from dockflow.llm.token_counts import printable_bytes
 
 # ASCII and the Latin letters up to U+024F except the dotted capital I: lower-casing these changes each by itself.
@@ -24,7 +23,7 @@ PLAIN = re.compile(r"[!-~\u00c0-\u012f\u0131-\u024f]+")
 ID = np.dtype("<u4")
 
 
-@functools.cache
+@keep_latest
 def _encoder(tokenizer_file: str) -> Memo:
     """Per worker: ids, as little-endian 32-bit numbers, of runs of text between ASCII white space.
 

@@ -7,6 +7,7 @@ import math
 import os
 import random
 import time
+import weakref
 import zlib
 
 import numpy as np
@@ -16,7 +17,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from dockflow.llm import byte_bpe, components, html_text, jobs, language_model, near_duplicates, packing, vector_links
+from dockflow.llm import (
+    byte_bpe,
+    components,
+    html_text,
+    jobs,
+    language_id,
+    language_model,
+    near_duplicates,
+    packing,
+    vector_links,
+)
 
 ODD_TEXTS = [None, "", " \n\t ", "a", "Straße  ΑΣ x  y", "it's 42!!  <|endoftext|> \x1c z", "İstanbul été",
              "one two three four five six seven " * 60, "word " * 9000, "\n\nnew  line\r\n"]
@@ -256,3 +267,10 @@ def test_vector_links_of_repeated_keys_and_of_none(spark):
         (1, 2, 1), (1, 2, 1), (1, 2, 1), (2, 1, 2), (3, 0, 3), (3, 0, 3)]
     assert len(found) == len(rows)
     assert vector_links.link_vectors(vectors.limit(0)).count() == 0
+
+
+def test_workers_keep_only_the_tools_of_their_latest_work():
+    encoder = weakref.ref(jobs.word_bpe._encoder(jobs.tokenizer_path("word_bpe_49k.json")))
+    assert encoder() is jobs.word_bpe._encoder(jobs.tokenizer_path("word_bpe_49k.json"))
+    language_id._letters()
+    assert encoder() is None
