@@ -130,7 +130,12 @@ def agreement(marks: pd.Series) -> np.ndarray:
 
 
 def _with_both(pairs: DataFrame, of: DataFrame, name: str) -> DataFrame:
-    """The pairs (``a``, ``b``) with column ``name`` of both ends."""
+    """The stored pairs (``a``, ``b``) with column ``name`` of both ends.
+
+    The pairs go to the rows of the first end as long as they are few, so only
+    the second end's join moves these rows.
+    """
+    pairs = bounded_broadcast(pairs)
     for end in ("a", "b"):
         pairs = pairs.join(of.select(F.col("id").alias(end), F.col(name).alias(f"{name}_{end}")), end)
     return pairs.select("a", "b", f"{name}_a", f"{name}_b")
@@ -234,7 +239,7 @@ def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame
     signed = saved(_signed(texts), "signed")
     marks = signed.select("id", "marks")
     firsts = saved(signed.groupBy("digest").agg(F.min("id").alias("first")), "firsts")
-    banded = (signed.select("id", "bands").join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
+    banded = (signed.select("id", "bands").join(bounded_broadcast(firsts.select(F.col("first").alias("id"))), "id", "left_semi")
               .select("id", F.explode("bands").alias("band")))
     shared = saved(banded.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1"), "shared")
     members = saved(banded.join(shared.drop("n"), "band"), "members")
@@ -243,14 +248,14 @@ def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame
         ids = saved(ids.distinct(), f"{name}-ids")
         return saved(texts.join(bounded_broadcast(ids), "id", "left_semi"), f"{name}-texts")
 
-    tried = members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    tried = saved(members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct(), "tried")
     close = saved(_close(tried, marks), "close")
     links = saved(_verified(close, texts_of(close.select(F.explode(F.array("a", "b")).alias("id")), "close")), "links")
     groups = saved(connected_components(links), "groups")
 
     def grouped(frame: DataFrame, of: str, name: str) -> DataFrame:
         known = groups.select(F.col("id").alias(of), F.col("component").alias(name))
-        return frame.join(known, of, "left").withColumn(name, F.coalesce(name, of))
+        return frame.join(bounded_broadcast(known), of, "left").withColumn(name, F.coalesce(name, of))
 
     # A band of two texts has been compared already.
     larger = members.join(shared.where("n > 2").select("band"), "band", "left_semi")
@@ -267,7 +272,7 @@ def _classed(docs: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame
     keys = rows.select("id", F.col("row")[key].alias("key"))
     smallest = F.min(F.struct(F.col("key").isNull().alias("missing"), "key", "id")).alias("first")
     named = saved(found.join(keys, "id").groupBy("class").agg(smallest), "named")
-    return rows, found.join(named, "class").select("id", "first")
+    return rows, saved(found.join(named, "class").select("id", "first"), "first-rows")
 
 
 def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -287,4 +292,5 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text")
 def keep_first_of_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each class of near duplicates, that with the smallest key, with all its columns."""
     rows, found = _classed(docs, key, text)
-    return rows.join(found.where("first.id != id").select("id"), "id", "left_anti").select("row.*")
+    later = bounded_broadcast(found.where("first.id != id").select("id"))
+    return rows.join(later, "id", "left_anti").select("row.*")

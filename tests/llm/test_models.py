@@ -274,3 +274,17 @@ def test_workers_keep_only_the_tools_of_their_latest_work():
     assert encoder() is jobs.word_bpe._encoder(jobs.tokenizer_path("word_bpe_49k.json"))
     language_id._letters()
     assert encoder() is None
+
+
+def test_few_pairs_are_taken_to_the_texts(spark):
+    texts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        both = near_duplicates._with_both(pairs, texts, "text")
+        assert sorted(map(tuple, both.collect())) == [(1, 2, "a", "b"), (1, 3, "a", "c")]
+        plan = both._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan
