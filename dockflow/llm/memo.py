@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+IDLE_SECONDS = 0.3
 
 
 class Memo(dict):
@@ -28,6 +32,7 @@ class Memo(dict):
 
 
 _latest: dict[tuple, object] = {}
+_release = threading.Timer(0, _latest.clear)  # of the last task; starts when that ends
 
 
 def keep_latest(make: Callable) -> Callable:
@@ -46,3 +51,20 @@ def keep_latest(make: Callable) -> Callable:
         return _latest[key]
 
     return kept
+
+
+@contextmanager
+def released_when_idle(seconds: float = IDLE_SECONDS) -> Iterator[None]:
+    """Around a task's work: what ``keep_latest`` keeps goes if no other task begins here within ``seconds``.
+
+    Spark takes its workers in turn and may have more of them than tasks at a
+    time, so those that wait would hold as much as those that work.
+    """
+    global _release
+    _release.cancel()
+    try:
+        yield
+    finally:
+        _release = threading.Timer(seconds, _latest.clear)
+        _release.daemon = True
+        _release.start()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dockflow.llm.memo import Memo, keep_latest
+from dockflow.llm.memo import Memo, keep_latest, released_when_idle
 from dockflow.llm.token_counts import printable_bytes
 
 # ASCII and the Latin letters up to U+024F except the dotted capital I: lower-casing these changes each by itself.
@@ -71,7 +71,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, longest: int
     end = np.array([end_id], ID).tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(tokenizer_file)
+        with released_when_idle():
+            yield from cut_with(_encoder(tokenizer_file), frames)
+
+    def cut_with(encoder: Memo, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for at in range(0, len(frame), 1000):
                 rows = []

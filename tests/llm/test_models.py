@@ -24,6 +24,7 @@ from dockflow.llm import (
     jobs,
     language_id,
     language_model,
+    memo,
     near_duplicates,
     packing,
     vector_links,
@@ -276,6 +277,16 @@ def test_workers_keep_only_the_tools_of_their_latest_work():
     assert encoder() is None
 
 
+def test_waiting_workers_release_their_tools():
+    path = jobs.tokenizer_path("word_bpe_49k.json")
+    with memo.released_when_idle(60):
+        encoder = weakref.ref(jobs.word_bpe._encoder(path))
+    with memo.released_when_idle(0.1):  # the next task finds them
+        assert encoder() is jobs.word_bpe._encoder(path)
+    memo._release.join()
+    assert encoder() is None
+
+
 def test_few_pairs_are_taken_to_the_texts(spark):
     texts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, text string")
     pairs = spark.createDataFrame([(1, 2), (1, 3)], "a long, b long")
